@@ -37,6 +37,8 @@ IBERIA = {
 }
 
 _CORRUPT = "_corrupt_line"
+# Strict JSON: no single-quoted strings; NaN and Infinity literals stay allowed.
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 _VARIANT_SCHEMA = ", ".join(f"{name} variant" for name, _ in FEED_FIELDS) + f", {_CORRUPT} string"
 
 def feed_json(value: Column | str) -> Column:
@@ -44,7 +46,7 @@ def feed_json(value: Column | str) -> Column:
     corrupt-record text.  Materialise it in its own projection and pass it
     to :func:`feed_fields`, so each line is parsed once."""
     line = F.col(value) if isinstance(value, str) else value
-    return F.from_json(line, _VARIANT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(line, _VARIANT_SCHEMA, _JSON_OPTIONS)
 
 
 def feed_fields(raw: Column, value: Column | str) -> Column:

@@ -234,7 +234,7 @@ def first_seen_words(spark: SparkSession, folder: str) -> DataFrame:
 FIRST_SEEN_WORDS_SQL = """
 WITH l AS (SELECT DISTINCT line_id, stamped_at, value FROM text_lines),
 w AS (SELECT unnest(string_split(value, ' ')) AS word, line_id, stamped_at FROM l)
-SELECT word, min(line_id) AS first_line_id, arg_min(stamped_at, line_id) AS first_stamped_at
+SELECT word, min(line_id) AS first_line_id, arg_min_null(stamped_at, line_id) AS first_stamped_at
 FROM w GROUP BY word
 """
 
