@@ -43,10 +43,10 @@ def _result_table(stream: DataFrame, name: str, spark: SparkSession) -> DataFram
     return runner.complete_result_table(stream, name, f"{run}/table", f"{run}/checkpoint")
 
 
-# Oracle building block: the feed's distinct lines parsed per the record rules
-# (exactly one JSON object; each of the seven keys of the right JSON type).
-PARSED_FEED_CTE = """
-d AS (SELECT DISTINCT line_id, sent_at, value FROM flight_feed),
+def _parse_cte(source: str) -> str:
+    """SQL CTEs ``d`` (the lines, column ``value``) to ``p`` (parsed)."""
+    return f"""
+d AS ({source}),
 o AS (SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
                AS is_object FROM d),
 t AS (SELECT *,
@@ -58,7 +58,8 @@ t AS (SELECT *,
         CASE WHEN is_object THEN json_type(value, '$.vertical_rate') END AS t_vertical_rate,
         CASE WHEN is_object THEN json_type(value, '$.on_ground') END AS t_on_ground
       FROM o),
-m AS (SELECT line_id, sent_at, value, is_object,
+m AS (SELECT * EXCLUDE (is_object, t_callsign, t_country, t_longitude, t_latitude, t_velocity,
+                        t_vertical_rate, t_on_ground),
         CASE WHEN t_callsign = 'VARCHAR' THEN json_extract_string(value, '$.callsign') END AS callsign,
         CASE WHEN t_country = 'VARCHAR' THEN json_extract_string(value, '$.country') END AS country,
         CASE WHEN t_longitude IN ('BIGINT', 'UBIGINT', 'DOUBLE')
@@ -71,6 +72,7 @@ m AS (SELECT line_id, sent_at, value, is_object,
              THEN CAST(json_extract_string(value, '$.vertical_rate') AS DOUBLE) END AS vertical_rate,
         CASE WHEN t_on_ground = 'BOOLEAN'
              THEN CAST(json_extract_string(value, '$.on_ground') AS BOOLEAN) END AS on_ground,
+        is_object,
         is_object AND NOT (coalesce(t_callsign IN ('VARCHAR', 'NULL'), true)
           AND coalesce(t_country IN ('VARCHAR', 'NULL'), true)
           AND coalesce(t_longitude IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true)
@@ -84,6 +86,11 @@ p AS (SELECT *, NOT is_object OR bad_field AS malformed,
 """
 
 
+# Oracle building block: the feed's distinct lines parsed per the record rules
+# (exactly one JSON object; each of the seven keys of the right JSON type).
+PARSED_FEED_CTE = _parse_cte("SELECT DISTINCT line_id, sent_at, value FROM flight_feed")
+
+
 # --- streaming jobs ---------------------------------------------------------
 
 def country_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,9 +442,7 @@ def flight_table(spark: SparkSession, folder: str) -> DataFrame:
     return ops.flight_table(feed(spark, folder))
 
 
-FLIGHT_TABLE_SQL = f"""WITH {PARSED_FEED_CTE.replace(
-    "d AS (SELECT DISTINCT line_id, sent_at, value FROM flight_feed)",
-    "d AS (SELECT DISTINCT NULL AS line_id, NULL AS sent_at, value FROM flight_feed)")}
+FLIGHT_TABLE_SQL = f"""WITH {_parse_cte("SELECT DISTINCT value FROM flight_feed")}
 SELECT country, callsign, longitude, latitude, velocity, vertical_rate FROM p
 """
 

@@ -120,7 +120,7 @@ def long_words_text_files(spark: SparkSession, folder: str) -> DataFrame:
     toks = words.words(line_stream(spark, folder)).where(longer_than("word", 3))
     runner.append_files(toks.select(F.col("word").alias("value")), f"{run}/out",
                         f"{run}/checkpoint", fmt="text")
-    return spark.read.text(f"{run}/out")
+    return spark.read.text(f"{run}/out", lineSep="\n")
 
 
 LONG_WORDS_TEXT_FILES_SQL = """

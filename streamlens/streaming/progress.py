@@ -58,3 +58,16 @@ def attach(spark: SparkSession) -> ProgressLog:
 
 def detach(spark: SparkSession, log: ProgressLog) -> None:
     spark.streams.removeListener(log)
+
+
+def save_progress(query, path: str) -> None:
+    """Append a finished query's progress records to the log table at ``path``.
+
+    Uses the query's own record of its recent batches (the last
+    ``spark.sql.streaming.numRecentProgressUpdates``); attach a
+    :class:`ProgressLog` to keep every batch of a long-running query.
+    """
+    spark = query.sparkSession if hasattr(query, "sparkSession") else SparkSession.getActiveSession()
+    now = dt.datetime.now(dt.timezone.utc)
+    lines = [(now, p.json) for p in query.recentProgress]
+    spark.createDataFrame(lines, LOG_SCHEMA).write.mode("append").parquet(path)

@@ -17,16 +17,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from streamlens.streaming.progress import save_progress
 from streamlens.streaming.versioned import BatchOutputs, VersionedTable
 
 BOUNDED = {"availableNow": True}
 
 
-def _finish(query: StreamingQuery, trigger: dict) -> StreamingQuery:
+def _finish(query: StreamingQuery, trigger: dict,
+            progress_path: str | None = None) -> StreamingQuery:
     if trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        if progress_path:
+            save_progress(query, progress_path)
     return query
 
 
@@ -43,13 +47,16 @@ def complete_result_table(
     location: str,
     checkpoint: str,
     trigger: dict = BOUNDED,
+    progress_path: str | None = None,
 ) -> DataFrame | StreamingQuery:
     """Keep a streaming aggregate's complete result as a named table.
 
     Every trigger replaces the whole result (complete output mode).  The
     result is stored durably under ``location`` rather than in driver memory
     and registered as temporary view ``name``; returns that view's
-    DataFrame for bounded runs, the running query otherwise.
+    DataFrame for bounded runs, the running query otherwise.  With
+    ``progress_path``, a bounded run appends its progress records there
+    as a progress log table.
     """
     spark = stream.sparkSession
     table = VersionedTable(spark, location)
@@ -59,7 +66,7 @@ def complete_result_table(
 
     writer = (stream.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    query = _finish(_start(writer, trigger, name), trigger)
+    query = _finish(_start(writer, trigger, name), trigger, progress_path)
     if not (trigger.get("availableNow") or trigger.get("once")):
         return query
     result = table.latest_before(None)
