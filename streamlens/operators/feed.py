@@ -123,7 +123,7 @@ def finalised_flights_by_window(msgs: DataFrame, size: str = "10 seconds",
     dropped.  Deduplication within the watermark feeds a count, the
     streaming form of a distinct count."""
     f = (flight_messages(msgs).withWatermark("sent_at", delay)
-         .select(F.window("sent_at", size, slide).alias("w"), "country", "callsign", "sent_at"))
+         .select(F.window("sent_at", size, slide).alias("w"), "country", "callsign"))
     pairs = f.dropDuplicatesWithinWatermark(["w", "country", "callsign"])
     return (pairs.groupBy("w", "country").agg(F.count(F.lit(1)).alias("flights"))
             .select(F.col("w.start").alias("window_start"),
