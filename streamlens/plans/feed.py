@@ -235,8 +235,8 @@ FROM p WHERE is_object AND usable GROUP BY callsign
 """
 
 
-def ground_transitions(spark: SparkSession, folder: str, segment_seconds: int = 3600
-                       ) -> DataFrame:
+def ground_transitions(spark: SparkSession, folder: str, segment_seconds: int = 3600,
+                       max_files: int | None = None) -> DataFrame:
     """Take-offs and landings per flight, reported once per transition also
     across restarts: each micro-batch is compared with the last flag kept
     per callsign in a durable table, and its transitions are written to a
@@ -247,7 +247,7 @@ def ground_transitions(spark: SparkSession, folder: str, segment_seconds: int =
     out = BatchOutputs(spark, f"{run}/out",
                        "line_id bigint, callsign string, sent_at timestamp, transition string, "
                        "country string")
-    stream = ops.parse_feed(feed_stream(spark, folder))
+    stream = ops.parse_feed(feed_stream(spark, folder, max_files))
 
     def detect(batch: DataFrame, batch_id: int) -> None:
         rows = (ops.distinct_messages(batch)
