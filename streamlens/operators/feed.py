@@ -187,7 +187,7 @@ def new_flights(msgs: DataFrame) -> DataFrame:
 
 
 def flight_reappearances(msgs: DataFrame, forget_after_minutes: int = 30,
-                         segment_seconds: int = 3600) -> DataFrame:
+                         segment_seconds: int = 600) -> DataFrame:
     """Each flight's first message and every message sent more than
     ``forget_after_minutes`` after the flight's previous one."""
     f = flight_messages(msgs).select("line_id", "callsign", "sent_at", "country")
@@ -205,7 +205,7 @@ def transition_label(prev: str, cur: str) -> F.Column:
             .when(~F.col(prev) & F.col(cur), F.lit("landing")))
 
 
-def ground_transitions(msgs: DataFrame, segment_seconds: int = 3600) -> DataFrame:
+def ground_transitions(msgs: DataFrame, segment_seconds: int = 600) -> DataFrame:
     """``line_id, callsign, sent_at, transition, country``: messages whose
     on-ground flag differs from the flight's previous well-formed message
     with a flag; true to false is a take-off, false to true a landing."""
@@ -300,9 +300,16 @@ def sample_messages(feed: DataFrame, n: int = 5, seed: int = 0) -> DataFrame:
 def late_lines(lines: DataFrame, time_col: str, delay_ms: int = 1000,
                order_col: str = "line_id") -> DataFrame:
     """Lines whose time is more than ``delay_ms`` behind the highest time of
-    all lines delivered before them, with that high mark and the lag."""
+    all lines delivered before them, with that high mark and the lag.
+
+    ``lines`` may hold identical redelivered copies of a line: a copy can
+    only raise a line's high mark to the line's own time, which never makes
+    it late, so copies are dropped from the (small) result instead of
+    deduplicating the whole input first.
+    """
     marked = running_max_before(lines.select(order_col, time_col), order_col, time_col)
     lag_us = F.unix_micros(F.col("high")) - F.unix_micros(F.col(time_col))
     return (marked.where(lag_us > F.lit(delay_ms * 1000))
             .select(order_col, time_col, "high",
-                    F.floor(lag_us / F.lit(1000)).cast("long").alias("lag_ms")))
+                    F.floor(lag_us / F.lit(1000)).cast("long").alias("lag_ms"))
+            .dropDuplicates([order_col]))

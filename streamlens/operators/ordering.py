@@ -33,8 +33,9 @@ def running_max_before(
 ) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows with a smaller ``order_col``.
 
-    ``order_col`` must be a unique integer key (for example a delivery
-    sequence number); the first row gets null.  ``block`` is the width of
+    ``order_col`` is an integer order key (for example a delivery sequence
+    number); rows sharing a key may see each other as earlier.  The first
+    row gets null.  ``block`` is the width of
     the order-key blocks processed per window partition.  Block maxima are
     carried forward in two levels (blocks of blocks), so the serial part
     stays small even for trillions of rows.

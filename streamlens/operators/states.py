@@ -37,7 +37,7 @@ def merge_current_states(current: DataFrame | None, batch: DataFrame) -> DataFra
     return current_states(rows)
 
 
-def aircraft_ground_transitions(states: DataFrame, segment_seconds: int = 3600) -> DataFrame:
+def aircraft_ground_transitions(states: DataFrame, segment_seconds: int = 600) -> DataFrame:
     """``icao24, snapshot_time, transition, callsign, origin_country`` for
     every state whose on-ground flag differs from the aircraft's previous
     state."""

@@ -235,7 +235,7 @@ FROM p WHERE is_object AND usable GROUP BY callsign
 """
 
 
-def ground_transitions(spark: SparkSession, folder: str, segment_seconds: int = 3600,
+def ground_transitions(spark: SparkSession, folder: str, segment_seconds: int = 600,
                        max_files: int | None = None) -> DataFrame:
     """Take-offs and landings per flight, reported once per transition also
     across restarts: each micro-batch is compared with the last flag kept
@@ -494,8 +494,7 @@ FROM p WHERE NOT malformed GROUP BY ALL
 def late_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines sent more than one second before the highest send time of the
     lines delivered before them."""
-    lines = ops.distinct_messages(feed(spark, folder)).select("line_id", "sent_at")
-    return ops.late_lines(lines, "sent_at")
+    return ops.late_lines(feed(spark, folder).select("line_id", "sent_at"), "sent_at")
 
 
 LATE_FEED_LINES_SQL = """

@@ -256,7 +256,7 @@ FROM c ORDER BY count DESC, word LIMIT 20
 def late_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines stamped more than one second before the highest stamp of the
     lines that arrived before them."""
-    return late_lines(lines(spark, folder), "stamped_at")
+    return late_lines(read_table(spark, folder, TABLE), "stamped_at")
 
 
 LATE_TEXT_LINES_SQL = """

@@ -22,6 +22,23 @@ from streamlens.streaming.versioned import BatchOutputs, VersionedTable
 
 BOUNDED = {"availableNow": True}
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Deduplication and aggregation state grows with the number of distinct
+    keys; RocksDB keeps it off the JVM heap and, with changelog
+    checkpointing, uploads only each batch's changes.
+    """
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+        if spark.conf.get(CHANGELOG, None) is None:
+            spark.conf.set(CHANGELOG, "true")
+
 
 def _finish(query: StreamingQuery, trigger: dict,
             progress_path: str | None = None) -> StreamingQuery:
@@ -35,6 +52,7 @@ def _finish(query: StreamingQuery, trigger: dict,
 
 
 def _start(writer, trigger: dict, name: str | None) -> StreamingQuery:
+    use_rocksdb_state(SparkSession.getActiveSession())
     writer = writer.trigger(**trigger)
     if name:
         writer = writer.queryName(name)
@@ -164,3 +182,28 @@ def per_batch(
 def batch_outputs(spark: SparkSession, path: str, schema: str) -> BatchOutputs:
     """Handle on an output kept as one folder per micro-batch."""
     return BatchOutputs(spark, path, schema)
+
+
+def publish_topic(
+    messages: DataFrame,
+    servers: str,
+    topic: str,
+    checkpoint: str,
+    trigger: dict = BOUNDED,
+) -> StreamingQuery:
+    """Publish a stream of ``key, value`` rows (binary or string) to a topic.
+
+    Uses Spark's Kafka sink; the checkpoint records which input was
+    published, so a restart publishes nothing twice from Spark's side.
+    """
+    writer = (messages.select("key", "value").writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("topic", topic)
+              .option("checkpointLocation", checkpoint))
+    return _finish(_start(writer, trigger, None), trigger)
+
+
+def query_result_table(spark: SparkSession, name: str, sql: str | None = None) -> DataFrame:
+    """Read a named result table, or run ``sql`` over it (it may refer to
+    the table by ``name``), as an ordinary batch query."""
+    return spark.sql(sql) if sql else spark.table(name)

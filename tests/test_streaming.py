@@ -148,3 +148,11 @@ def test_long_word_occurrences_run_sql_on_the_stream(spark):
     got = text_jobs.long_word_occurrences(spark, data_dir("sf0.001"))
     assert got.columns == ["line_id", "position", "word", "ingested_at"]
     assert got.where(F.length("word") <= 3).count() == 0
+
+
+def test_named_result_table_can_be_queried_with_sql(spark):
+    text_jobs.word_counts(spark, data_dir("sf0.001"))
+    top = runner.query_result_table(
+        spark, "word_counts", "SELECT word, count FROM word_counts ORDER BY count DESC LIMIT 1")
+    assert top.count() == 1
+    assert runner.query_result_table(spark, "word_counts").columns == ["word", "count"]
