@@ -92,18 +92,19 @@ def previous_in_key(
     w = Window.partitionBy(*part).orderBy(*order)
     for c in carry:
         rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    rows = rows.withColumn("_first", F.row_number().over(w) == 1)
-    # Last row of every (key, segment), then the previous segment's last row.
-    last = rows.groupBy(*part).agg(
-        F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*order)).alias("_last"))
+    rows = (rows.withColumn("_first", F.row_number().over(w) == 1)
+            .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
+    # Last row of every (key, segment), taken from the same window output so
+    # the rows are shuffled once; then the previous segment's last row.
+    last = rows.where("_last").select(*part, F.struct(*[F.col(c) for c in carry]).alias("_row"))
     w_seg = Window.partitionBy(*keys).orderBy("_seg")
-    prev_seg = last.select(*part, F.lag("_last").over(w_seg).alias("_prevseg"))
+    prev_seg = last.select(*part, F.lag("_row").over(w_seg).alias("_prevseg"))
     out = rows.join(prev_seg, part, "left")
     for c in carry:
         value = F.when(F.col("_first"), F.col("_prevseg").getField(c)).otherwise(
             F.col(f"_lag_{c}"))
         out = out.withColumn(f"{prefix}{c}", value).drop(f"_lag_{c}")
-    return out.drop("_seg", "_first", "_prevseg")
+    return out.drop("_seg", "_first", "_last", "_prevseg")
 
 
 def first_by(df: DataFrame, key: str | list[str], order: list[str],

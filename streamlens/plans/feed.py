@@ -190,10 +190,13 @@ def current_flights(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per flight, merged batch by batch into a durable
     table keyed by callsign; a late message never replaces a newer one."""
     run = run_folder(spark, "current_flights")
-    batch_rows = ops.flight_messages(ops.parse_feed(feed_stream(spark, folder))).select(
-        *ops.CURRENT_COLUMNS)
-    table = runner.upsert_table(batch_rows, f"{run}/table", f"{run}/checkpoint",
-                                ops.merge_current, CURRENT_SCHEMA)
+
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        rows = ops.flight_messages(ops.messages(batch)).select(*ops.CURRENT_COLUMNS)
+        return ops.merge_current(current, rows)
+
+    table = runner.upsert_table(feed_stream(spark, folder), f"{run}/table", f"{run}/checkpoint",
+                                merge, CURRENT_SCHEMA)
     return table.read()
 
 
@@ -211,7 +214,7 @@ FROM p WHERE is_object AND usable GROUP BY callsign
 
 def _merge_first_report(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """First sightings: a callsign already reported keeps its row."""
-    first = ops.new_flights(batch)
+    first = ops.new_flights(ops.messages(batch))
     if current is None:
         return first
     return current.unionByName(first.join(current.select("callsign"), "callsign", "left_anti"))
@@ -221,8 +224,7 @@ def new_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Report each flight once, the first time it appears in the feed; the
     reported set is a durable table, so a restart reports no callsign twice."""
     run = run_folder(spark, "new_flights")
-    stream = ops.parse_feed(feed_stream(spark, folder))
-    table = runner.upsert_table(stream, f"{run}/table", f"{run}/checkpoint",
+    table = runner.upsert_table(feed_stream(spark, folder), f"{run}/table", f"{run}/checkpoint",
                                 _merge_first_report,
                                 "callsign string, first_seen timestamp, line_id bigint, country string")
     return table.read()
@@ -247,10 +249,10 @@ def ground_transitions(spark: SparkSession, folder: str, segment_seconds: int =
     out = BatchOutputs(spark, f"{run}/out",
                        "line_id bigint, callsign string, sent_at timestamp, transition string, "
                        "country string")
-    stream = ops.parse_feed(feed_stream(spark, folder, max_files))
+    stream = feed_stream(spark, folder, max_files)
 
     def detect(batch: DataFrame, batch_id: int) -> None:
-        rows = (ops.distinct_messages(batch)
+        rows = (ops.messages(batch)
                 .where(~F.col("malformed") & F.col("on_ground").isNotNull()
                        & ops.usable_callsign("callsign"))
                 .select("line_id", "callsign", "sent_at", "on_ground", "country",
