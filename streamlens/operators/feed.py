@@ -291,10 +291,17 @@ def flight_table(feed: DataFrame) -> DataFrame:
 
 def sample_messages(feed: DataFrame, n: int = 5, seed: int = 0) -> DataFrame:
     """``n`` distinct messages chosen by the smallest MD5 of
-    ``'<seed>:<line_id>'``: repeatable, without replacement, all when fewer."""
+    ``'<seed>:<line_id>'``: repeatable, without replacement, all when fewer.
+
+    The hash depends on the line id only, so just the distinct ids are
+    shuffled and ranked (a per-task top-k); the ``n`` chosen ids, a set
+    bounded by ``n``, are broadcast to fetch their lines.
+    """
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col("line_id").cast("string")))
-    return (distinct_messages(feed).select("line_id", "value", h.alias("_h"))
-            .orderBy("_h").limit(n).select("line_id", "value"))
+    chosen = (feed.select("line_id").distinct().select("line_id", h.alias("_h"))
+              .orderBy("_h").limit(n).select("line_id"))
+    picked = feed.join(F.broadcast(chosen), "line_id", "left_semi")
+    return distinct_messages(picked).select("line_id", "value")
 
 
 def late_lines(lines: DataFrame, time_col: str, delay_ms: int = 1000,
