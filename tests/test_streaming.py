@@ -156,3 +156,28 @@ def test_named_result_table_can_be_queried_with_sql(spark):
         spark, "word_counts", "SELECT word, count FROM word_counts ORDER BY count DESC LIMIT 1")
     assert top.count() == 1
     assert runner.query_result_table(spark, "word_counts").columns == ["word", "count"]
+
+
+def test_processing_time_trigger_keeps_running_until_stopped(spark, scratch):
+    from streamlens.streaming.progress import attach, detach
+    import time
+
+    log = attach(spark)
+    stream = words.word_counts(stream_table(spark, data_dir("sf0.001"), "text_lines"))
+    query = runner.complete_result_table(stream, "live_counts", f"{scratch}/t", f"{scratch}/c",
+                                         trigger={"processingTime": "1 second"})
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    deadline = time.time() + 30
+    while not log.lines() and time.time() < deadline:
+        time.sleep(0.2)
+    detach(spark, log)
+    table = VersionedTable(spark, f"{scratch}/t").read()
+    expected = words.word_counts(read_table(spark, data_dir("sf0.001"), "text_lines"))
+    assert rows_of(table.collect()) == rows_of(expected.collect())
+    assert log.lines(), "the listener logged no progress record"
+    logged = log.to_frame(spark)
+    assert logged.where(F.get_json_object("value", "$.numInputRows") > 0).count() >= 1
