@@ -33,10 +33,10 @@ def approx_quantiles(col: Column | str, probabilities: list[float],
     return F.percentile_approx(c, probabilities, accuracy)
 
 
-def heavy_hitters(items: DataFrame, col: str, support: float = 0.001,
-                  error: float = 0.0001) -> DataFrame:
-    """``<col>, estimated_count`` for every value seen in at least
-    ``support`` of all rows; none below ``support - error``.
+def heavy_hitters(items: DataFrame, col: str, error: float = 0.0001
+                  ) -> tuple[DataFrame, int]:
+    """Merged Misra-Gries summaries of ``col``: rows ``is_total, <col>, n``
+    (one total row holds the row count) and the counter budget ``k``.
 
     Each partition keeps a Misra-Gries summary of ``k = ceil(1/error)``
     counters (undercounting by at most its rows / (k + 1)); summing the
@@ -69,11 +69,13 @@ def heavy_hitters(items: DataFrame, col: str, support: float = 0.001,
 
 def frequent_items(items: DataFrame, col: str, support: float = 0.001,
                    error: float = 0.0001) -> DataFrame:
-    """Heavy hitters of ``col`` as ``<col>, estimated_count``.
+    """``<col>, estimated_count`` for every value seen in at least
+    ``support`` of all rows, and none seen in less than ``support - error``;
+    estimates are within ``error`` times the row count.
 
     The threshold needs the total row count; it is read back as one number.
     """
-    merged, _ = heavy_hitters(items, col, support, error)
+    merged, _ = heavy_hitters(items, col, error)
     merged = merged.persist()
     total_row = merged.where("is_total").agg(F.sum("n")).first()
     total = int(total_row[0] or 0)

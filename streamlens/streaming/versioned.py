@@ -1,7 +1,8 @@
 """Durable tables written once per micro-batch.
 
 Each micro-batch writes a complete new snapshot to ``<path>/v=<batch id>``.
-A snapshot counts once Spark's writer has committed it (``_SUCCESS``).  If a
+A snapshot counts once its write has finished and a ``_COMMITTED`` marker
+has been placed in it (Spark's own ``_SUCCESS`` file can be switched off).  If a
 batch is run again after a failure it rewrites the same snapshot from the
 same input, so the table never sees a batch twice; readers always take the
 newest committed snapshot.  Older snapshots are kept as history.
@@ -12,6 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
+_MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 class VersionedTable:
@@ -26,16 +34,15 @@ class VersionedTable:
         return f"{self.path}/{_PREFIX}{batch_id:012d}"
 
     def committed_versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, root = _fs(self.spark, self.path)
         if not fs.exists(root):
             return []
+        jvm = self.spark.sparkContext._jvm
         out = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(_PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
                     out.append(int(name[len(_PREFIX):]))
         return sorted(out)
 
@@ -57,7 +64,10 @@ class VersionedTable:
         return df
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.snapshot_path(batch_id))
+        target = self.snapshot_path(batch_id)
+        df.write.mode("overwrite").parquet(target)
+        fs, marker = _fs(self.spark, f"{target}/{_MARKER}")
+        fs.create(marker, True).close()
 
     def _read(self, path: str) -> DataFrame:
         reader = self.spark.read
@@ -82,9 +92,7 @@ class BatchOutputs:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, root = _fs(self.spark, self.path)
         if not fs.exists(root):
             return self.spark.createDataFrame(
                 [], self.schema + (", batch_id bigint" if with_batch_id else ""))

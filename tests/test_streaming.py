@@ -181,3 +181,12 @@ def test_processing_time_trigger_keeps_running_until_stopped(spark, scratch):
     assert log.lines(), "the listener logged no progress record"
     logged = log.to_frame(spark)
     assert logged.where(F.get_json_object("value", "$.numInputRows") > 0).count() >= 1
+
+
+def test_versioned_table_ignores_unfinished_snapshots(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", "k string, n bigint")
+    table.write(spark.createDataFrame([("a", 1)], "k string, n bigint"), 0)
+    # A snapshot folder whose write never finished (no commit marker).
+    spark.createDataFrame([("a", 9)], "k string, n bigint").write.parquet(table.snapshot_path(1))
+    assert table.committed_versions() == [0]
+    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
