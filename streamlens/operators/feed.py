@@ -200,6 +200,47 @@ def flight_reappearances(msgs: DataFrame, forget_after_minutes: int = 30,
                     F.col("prev_sent_at").alias("previous_seen"), "country"))
 
 
+EARTH_RADIUS_M = 6_371_000.0
+
+
+def great_circle_m(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Column) -> F.Column:
+    """Haversine distance in metres between two positions in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dphi = p2 - p1
+    dlmb = F.radians(lon2) - F.radians(lon1)
+    a = F.sin(dphi / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dlmb / 2) ** 2
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def position_jumps(msgs: DataFrame, max_speed_ms: float = 340.0,
+                   segment_seconds: int = 600) -> DataFrame:
+    """Consecutive positioned messages of one flight whose implied ground
+    speed exceeds ``max_speed_ms`` (a position that teleports).
+
+    Uses well-formed messages with a usable callsign and finite coordinates,
+    ordered by ``sent_at`` then ``line_id``.  A move within the same
+    instant counts as infinitely fast (``implied_speed_ms`` null); a re-sent
+    identical position never does.
+    """
+    ok = (~F.col("malformed") & usable_callsign("callsign")
+          & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+          & ~F.isnan("latitude") & ~F.isnan("longitude"))
+    f = msgs.where(ok).select("line_id", "callsign", "sent_at", "latitude", "longitude")
+    p = previous_in_key(f, "callsign", "sent_at", ["line_id"],
+                        ["line_id", "sent_at", "latitude", "longitude"],
+                        segment_seconds=segment_seconds)
+    dist = great_circle_m(F.col("prev_latitude"), F.col("prev_longitude"),
+                          F.col("latitude"), F.col("longitude"))
+    secs = (F.unix_micros("sent_at") - F.unix_micros("prev_sent_at")) / F.lit(1e6)
+    speed = F.when(secs > 0, dist / secs)
+    jump = F.when(secs > 0, speed > max_speed_ms).otherwise(dist > 0)
+    return (p.where(F.col("prev_line_id").isNotNull())
+            .select("line_id", "callsign", "sent_at", F.col("prev_line_id").alias("previous_line_id"),
+                    F.col("prev_sent_at").alias("previous_sent_at"),
+                    dist.alias("distance_m"), speed.alias("implied_speed_ms"), jump.alias("_jump"))
+            .where("_jump").drop("_jump"))
+
+
 def transition_label(prev: str, cur: str) -> F.Column:
     return (F.when(F.col(prev) & ~F.col(cur), F.lit("takeoff"))
             .when(~F.col(prev) & F.col(cur), F.lit("landing")))

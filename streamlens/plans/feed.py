@@ -519,6 +519,13 @@ def finalised_flights_by_window(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
+def feed_position_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose position implies a ground speed above 340 m/s since
+    the flight's previous positioned message: feed glitches and callsign
+    collisions between different aircraft."""
+    return ops.position_jumps(messages(spark, folder))
+
+
 def approx_flights_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct flights per country (HLL sketch per country)."""
     f = ops.flight_messages(messages(spark, folder))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.feed import IBERIA, encode_record, in_rectangle, vertical_state
 from streamlens.operators import feed as ops
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -174,3 +175,35 @@ def test_late_lines(spark):
     df = spark.createDataFrame(rows, "line_id bigint, sent_at timestamp")
     got = [(r.line_id, r.lag_ms) for r in ops.late_lines(df, "sent_at").orderBy("line_id").collect()]
     assert got == [(3, 15000), (6, 1500)]
+
+
+def test_position_jumps_against_brute_force(spark):
+    import numpy as np
+    import pandas as pd
+
+    folder = data_dir("odd")
+    msgs = ops.messages(spark.read.parquet(f"{folder}/flight_feed.parquet"))
+    got = ops.position_jumps(msgs, segment_seconds=120).toPandas()
+    pdf = (msgs.where(~F.col("malformed") & ops.usable_callsign("callsign")
+                      & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                      & ~F.isnan("latitude") & ~F.isnan("longitude"))
+           .select("line_id", "callsign", "sent_at", "latitude", "longitude").toPandas())
+    pdf = pdf.sort_values(["callsign", "sent_at", "line_id"])
+    prev = pdf.groupby("callsign").shift(1)
+    lat1, lon1 = np.radians(prev.latitude), np.radians(prev.longitude)
+    lat2, lon2 = np.radians(pdf.latitude), np.radians(pdf.longitude)
+    a = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    dist = 2 * 6_371_000.0 * np.arcsin(np.minimum(1.0, np.sqrt(a)))
+    secs = (pdf.sent_at - prev.sent_at).dt.total_seconds()
+    jump = np.where(secs > 0, dist / secs.where(secs > 0) > 340.0, dist > 0)
+    expected = pdf[prev.line_id.notna() & pd.Series(jump, index=pdf.index).astype(bool)]
+    assert sorted(got.line_id) == sorted(expected.line_id)
+    assert len(got) > 0
+
+
+def test_position_jumps_resent_copy_is_not_a_jump(spark):
+    items = [msg("FL1     ", 0), msg("FL1     ", 0), msg("FL1     ", 10, longitude=1.01),
+             msg("FL1     ", 20, longitude=9.0)]
+    got = ops.position_jumps(ops.messages(timed_feed(spark, items))).collect()
+    assert [r.line_id for r in got] == [3]
+    assert got[0].implied_speed_ms > 340
