@@ -65,15 +65,15 @@ def stamped_long_words(lines: DataFrame, longer: int = 3) -> DataFrame:
 
 def watermarked_long_words(lines: DataFrame, longer: int = 3,
                            delay: str = "1 second") -> DataFrame:
-    """Like :func:`stamped_long_words`, but each pair is emitted once final:
-    a one-second watermark on the stamp closes a pair and drops late lines
-    (append output mode)."""
+    """``word, ingested_at`` pairs like :func:`stamped_long_words`, but each
+    pair is emitted once final: a one-second watermark on the stamp closes
+    a pair and drops late lines (append output mode)."""
     toks = (lines.withWatermark("stamped_at", delay)
             .select(F.col("stamped_at").alias("ingested_at"),
                     F.explode(split_words("value")).alias("word"))
             .where(longer_than("word", longer)))
     return (toks.groupBy("word", "ingested_at")
-            .agg(F.count(F.lit(1)).alias("occurrences")))
+            .agg(F.count(F.lit(1)).alias("_n")).select("word", "ingested_at"))
 
 
 LONG_WORD_OCCURRENCES_SQL = """
@@ -143,8 +143,9 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def clock_stamped_words(lines: DataFrame) -> DataFrame:
-    """Distinct ``word, ingested_at`` with the wall-clock time of the
-    micro-batch (``current_timestamp`` is fixed within a batch)."""
+    """Distinct ``word, ingested_at`` pairs, stamped with the wall-clock time
+    of the micro-batch (``current_timestamp`` is fixed within a batch)."""
     toks = lines.select(F.explode(split_words("value")).alias("word"),
                         F.current_timestamp().alias("ingested_at"))
-    return toks.groupBy("word", "ingested_at").agg(F.count(F.lit(1)).alias("count"))
+    return (toks.groupBy("word", "ingested_at").agg(F.count(F.lit(1)).alias("_n"))
+            .select("word", "ingested_at"))
