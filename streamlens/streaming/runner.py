@@ -12,7 +12,8 @@ it again on the same checkpoint carries on with no lost or repeated input.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +41,42 @@ def use_rocksdb_state(spark: SparkSession) -> None:
             spark.conf.set(CHANGELOG, "true")
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _bounded(trigger: dict) -> bool:
+    return bool(trigger.get("availableNow") or trigger.get("once"))
+
+
+@contextmanager
+def state_width(spark: SparkSession, bounded: bool) -> Iterator[None]:
+    """During a bounded run, use at most one shuffle (and state) partition
+    per available core, never more than the session's setting.
+
+    Every micro-batch touches every state partition, so partitions beyond
+    the cores only add per-partition overhead.  The width is recorded in
+    the checkpoint when a query first starts and reused on restart.
+    Unbounded runs keep the session's setting untouched.
+    """
+    if not bounded:
+        yield
+        return
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    width = min(int(before), max(1, spark.sparkContext.defaultParallelism))
+    spark.conf.set(SHUFFLE_PARTITIONS, str(width))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
+def _run(writer, trigger: dict, name: str | None,
+         progress_path: str | None = None) -> StreamingQuery:
+    spark = SparkSession.getActiveSession()
+    with state_width(spark, _bounded(trigger)):
+        return _finish(_start(writer, trigger, name), trigger, progress_path)
+
+
 def _finish(query: StreamingQuery, trigger: dict,
             progress_path: str | None = None) -> StreamingQuery:
     if trigger.get("availableNow") or trigger.get("once"):
@@ -84,7 +121,7 @@ def complete_result_table(
 
     writer = (stream.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    query = _finish(_start(writer, trigger, name), trigger, progress_path)
+    query = _run(writer, trigger, name, progress_path)
     if not (trigger.get("availableNow") or trigger.get("once")):
         return query
     result = table.latest_before(None)
@@ -109,7 +146,7 @@ def memory_result_table(
     writer = stream.writeStream.outputMode(mode).format("memory")
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
-    query = _finish(_start(writer, trigger, name), trigger)
+    query = _run(writer, trigger, name)
     if not (trigger.get("availableNow") or trigger.get("once")):
         return query
     return stream.sparkSession.table(name)
@@ -131,7 +168,7 @@ def append_files(
     """
     writer = (stream.writeStream.format(fmt).outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
-    return _finish(_start(writer, trigger, name), trigger)
+    return _run(writer, trigger, name)
 
 
 def upsert_table(
@@ -159,7 +196,7 @@ def upsert_table(
 
     writer = (stream.writeStream.outputMode("append").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
-    query = _finish(_start(writer, trigger, name), trigger)
+    query = _run(writer, trigger, name)
     if not (trigger.get("availableNow") or trigger.get("once")):
         return query
     return table
@@ -176,7 +213,7 @@ def per_batch(
     """Run ``handle(batch, batch_id)`` on every micro-batch (``foreachBatch``)."""
     writer = (stream.writeStream.outputMode(mode).foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
-    return _finish(_start(writer, trigger, name), trigger)
+    return _run(writer, trigger, name)
 
 
 def batch_outputs(spark: SparkSession, path: str, schema: str) -> BatchOutputs:
@@ -200,7 +237,7 @@ def publish_topic(
               .option("kafka.bootstrap.servers", servers)
               .option("topic", topic)
               .option("checkpointLocation", checkpoint))
-    return _finish(_start(writer, trigger, None), trigger)
+    return _run(writer, trigger, None)
 
 
 def query_result_table(spark: SparkSession, name: str, sql: str | None = None) -> DataFrame:
