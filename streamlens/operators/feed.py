@@ -214,18 +214,23 @@ def great_circle_m(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Colum
 
 def position_jumps(msgs: DataFrame, max_speed_ms: float = 340.0,
                    segment_seconds: int = 600) -> DataFrame:
-    """Consecutive positioned messages of one flight whose implied ground
+    """Consecutive positioned records of one flight whose implied ground
     speed exceeds ``max_speed_ms`` (a position that teleports).
 
-    Uses well-formed messages with a usable callsign and finite coordinates,
-    ordered by ``sent_at`` then ``line_id``.  A move within the same
-    instant counts as infinitely fast (``implied_speed_ms`` null); a re-sent
-    identical position never does.
+    Uses well-formed messages with a usable callsign and finite coordinates.
+    The feed re-sends its snapshots, so an older position can arrive again
+    later; each distinct record content therefore counts once, at its first
+    sending (earliest ``sent_at``, then smallest ``line_id``).  Records are
+    ordered by that time; a move within the same instant counts as
+    infinitely fast (``implied_speed_ms`` null).
     """
     ok = (~F.col("malformed") & usable_callsign("callsign")
           & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
           & ~F.isnan("latitude") & ~F.isnan("longitude"))
-    f = msgs.where(ok).select("line_id", "callsign", "sent_at", "latitude", "longitude")
+    first = F.min_by(F.struct("sent_at", "line_id"), F.struct("sent_at", "line_id"))
+    f = (msgs.where(ok).groupBy(*FIELDS).agg(first.alias("_f"))
+         .select(F.col("_f.line_id").alias("line_id"), "callsign",
+                 F.col("_f.sent_at").alias("sent_at"), "latitude", "longitude"))
     p = previous_in_key(f, "callsign", "sent_at", ["line_id"],
                         ["line_id", "sent_at", "latitude", "longitude"],
                         segment_seconds=segment_seconds)
