@@ -186,6 +186,20 @@ def new_flights(msgs: DataFrame) -> DataFrame:
     return first.select("callsign", F.col("sent_at").alias("first_seen"), "line_id", "country")
 
 
+def first_sightings_bounded(msgs: DataFrame, forget_after: str = "30 minutes") -> DataFrame:
+    """Streaming first sightings with bounded state: a callsign is reported
+    when first seen and its key is kept only until the watermark (latest
+    send time minus ``forget_after``) passes it, after which a returning
+    callsign is reported again.  Expired keys are evicted at the end of the
+    micro-batch in which the watermark passes them, so a return is
+    recognised from the following batch on.  Use :func:`new_flights` with a
+    durable table when every callsign must be reported exactly once forever."""
+    f = flight_messages(msgs).select("callsign", "sent_at", "line_id", "country")
+    return (f.withWatermark("sent_at", forget_after)
+            .dropDuplicatesWithinWatermark(["callsign"])
+            .select("callsign", F.col("sent_at").alias("first_seen"), "line_id", "country"))
+
+
 def flight_reappearances(msgs: DataFrame, forget_after_minutes: int = 30,
                          segment_seconds: int = 600) -> DataFrame:
     """Each flight's first message and every message sent more than

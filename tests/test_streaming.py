@@ -190,3 +190,28 @@ def test_versioned_table_ignores_unfinished_snapshots(spark, scratch):
     spark.createDataFrame([("a", 9)], "k string, n bigint").write.parquet(table.snapshot_path(1))
     assert table.committed_versions() == [0]
     assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
+
+
+def test_bounded_first_sightings_forget_after_silence(spark, scratch):
+    import json
+
+    def line(callsign, sec):
+        return json.dumps({"callsign": callsign, "country": "Spain", "longitude": 1.0,
+                           "latitude": 40.0, "on_ground": False})
+
+    # The batch with AB4 lets the watermark's eviction of AB1 take effect.
+    batches = [[("AB1     ", 0), ("AB2     ", 5)], [("AB1     ", 60)],
+               [("AB3     ", 4000)], [("AB4     ", 4050)], [("AB1     ", 4100)]]
+    for i, batch in enumerate(batches):
+        rows = [(10 * i + j, dt.datetime(2026, 3, 2) + dt.timedelta(seconds=s), line(c, s))
+                for j, (c, s) in enumerate(batch)]
+        (spark.createDataFrame(rows, "line_id bigint, sent_at timestamp, value string")
+         .coalesce(1).write.parquet(f"{scratch}/in/b{i}"))
+    stream = feed_ops.parse_feed(
+        spark.readStream.schema("line_id bigint, sent_at timestamp, value string")
+        .option("maxFilesPerTrigger", "1").parquet(f"{scratch}/in/*"))
+    runner.append_files(feed_ops.first_sightings_bounded(stream, "10 minutes"),
+                        f"{scratch}/out", f"{scratch}/ck")
+    got = sorted((r.callsign.strip(), r.line_id) for r in spark.read.parquet(f"{scratch}/out").collect())
+    # AB1 is reported again after more than ten minutes of silence.
+    assert got == [("AB1", 0), ("AB1", 40), ("AB2", 1), ("AB3", 20), ("AB4", 30)]
