@@ -103,6 +103,7 @@ def complete_result_table(
     checkpoint: str,
     trigger: dict = BOUNDED,
     progress_path: str | None = None,
+    keep: int = 3,
 ) -> DataFrame | StreamingQuery:
     """Keep a streaming aggregate's complete result as a named table.
 
@@ -111,10 +112,11 @@ def complete_result_table(
     and registered as temporary view ``name``; returns that view's
     DataFrame for bounded runs, the running query otherwise.  With
     ``progress_path``, a bounded run appends its progress records there
-    as a progress log table.
+    as a progress log table.  Only the newest ``keep`` results this run
+    wrote are kept.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, location)
+    table = VersionedTable(spark, location, keep=keep)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
@@ -179,6 +181,7 @@ def upsert_table(
     schema: str,
     trigger: dict = BOUNDED,
     name: str | None = None,
+    keep: int = 3,
 ) -> VersionedTable | StreamingQuery:
     """Merge each micro-batch into a durable keyed table.
 
@@ -186,9 +189,10 @@ def upsert_table(
     (``None`` before the first batch) and the batch's rows.  Each batch's
     merge is written as a new committed snapshot; replaying a batch rebuilds
     the same snapshot, so updates are neither lost nor applied twice.
+    Only the newest ``keep`` snapshots this run wrote are kept.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, location, schema)
+    table = VersionedTable(spark, location, schema, keep=keep)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = table.latest_before(batch_id)

@@ -215,3 +215,14 @@ def test_bounded_first_sightings_forget_after_silence(spark, scratch):
     got = sorted((r.callsign.strip(), r.line_id) for r in spark.read.parquet(f"{scratch}/out").collect())
     # AB1 is reported again after more than ten minutes of silence.
     assert got == [("AB1", 0), ("AB1", 40), ("AB2", 1), ("AB3", 20), ("AB4", 30)]
+
+
+def test_versioned_table_keeps_only_recent_snapshots_of_its_run(spark, scratch):
+    older = VersionedTable(spark, f"{scratch}/t", "k string, n bigint")
+    older.write(spark.createDataFrame([("a", 0)], "k string, n bigint"), 0)
+    table = VersionedTable(spark, f"{scratch}/t", "k string, n bigint", keep=2)
+    for b in range(1, 5):
+        table.write(spark.createDataFrame([("a", b)], "k string, n bigint"), b)
+    # Snapshot 0 came from another run and stays; this run keeps its newest two.
+    assert table.committed_versions() == [0, 3, 4]
+    assert [tuple(r) for r in table.read().collect()] == [("a", 4)]
