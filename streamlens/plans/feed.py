@@ -105,8 +105,11 @@ COUNTRY_REPORT_SQL = f"WITH {PARSED_FEED_CTE} SELECT country, count(*) AS count
 
 def flights_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct flights (usable callsigns) per origin country, kept as the
-    stream's complete result in the named table ``flights_by_country``."""
-    stream = ops.flights_by_country(ops.parse_feed(ops.distinct_messages(feed_stream(spark, folder))))
+    stream's complete result in the named table ``flights_by_country``.
+
+    Redelivered copies cannot change a distinct count, so the stream keeps
+    state only for (country, callsign) pairs, not for every line id."""
+    stream = ops.flights_by_country(ops.parse_feed(feed_stream(spark, folder)))
     return _result_table(stream, "flights_by_country", spark)
 
 
