@@ -226,3 +226,28 @@ def test_versioned_table_keeps_only_recent_snapshots_of_its_run(spark, scratch):
     # Snapshot 0 came from another run and stays; this run keeps its newest two.
     assert table.committed_versions() == [0, 3, 4]
     assert [tuple(r) for r in table.read().collect()] == [("a", 4)]
+
+
+def test_read_lines_from_text_files(spark, scratch):
+    from streamlens.sources.streams import read_lines
+
+    os.makedirs(f"{scratch}/lines")
+    with open(f"{scratch}/lines/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("Apple a\nApple  b\n")
+    lines = read_lines(spark, "text", path=f"{scratch}/lines")
+    got = runner.memory_result_table(words.word_counts(lines), "text_file_counts")
+    assert sorted((r.word, r["count"]) for r in got.collect()) == [
+        ("", 1), ("Apple", 2), ("a", 1), ("b", 1)]
+
+
+def test_repeatable_ticks_fall_in_two_sliding_windows(spark, scratch):
+    from streamlens.operators.windows import window_counts
+    from streamlens.sources.streams import read_ticks
+
+    ticks = read_ticks(spark, rows_per_second=12, repeatable=True)
+    counts = window_counts(ticks, "timestamp", sum_of="value")
+    got = runner.complete_result_table(counts, "rate_windows", f"{scratch}/t", f"{scratch}/c",
+                                       trigger={"once": True})
+    rows = got.collect()
+    assert sum(r["count"] for r in rows) == 2 * 12
+    assert sum(r.total for r in rows) == 2 * sum(range(12))
