@@ -18,9 +18,18 @@ CURRENT_STATE_COLUMNS = ["icao24", "snapshot_time", "callsign", "origin_country"
                          "latitude", "on_ground", "velocity", "vertical_rate"]
 
 
-def dedupe_states(states: DataFrame) -> DataFrame:
-    """One row per (snapshot_time, icao24), all columns unchanged."""
-    return states.dropDuplicates(STATE_KEY)
+def dedupe_states(states: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """One row per (snapshot_time, icao24), all columns unchanged.
+
+    On a stream the exact form keeps every key in state forever.  With
+    ``forget_after`` (for example ``"10 minutes"``) a key is kept only until
+    the watermark on ``snapshot_time`` passes it, which bounds the state but
+    lets a copy stored later than that through again.
+    """
+    if forget_after is None:
+        return states.dropDuplicates(STATE_KEY)
+    return (states.withWatermark("snapshot_time", forget_after)
+            .dropDuplicatesWithinWatermark(STATE_KEY))
 
 
 def current_states(states: DataFrame) -> DataFrame:

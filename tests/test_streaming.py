@@ -251,3 +251,24 @@ def test_repeatable_ticks_fall_in_two_sliding_windows(spark, scratch):
     rows = got.collect()
     assert sum(r["count"] for r in rows) == 2 * 12
     assert sum(r.total for r in rows) == 2 * sum(range(12))
+
+
+def test_bounded_state_dedupe_drops_close_copies(spark, scratch):
+    from streamlens.operators.states import dedupe_states
+    from streamlens.sources.tables import TABLE_SCHEMAS
+
+    states = read_table(spark, data_dir("odd"), "state_vectors")
+    secs = F.unix_seconds("snapshot_time")
+    lo, hi = states.agg(F.min(secs), F.max(secs)).first()
+    width = (hi - lo) // 3 + 1
+    for i in range(3):
+        (states.where(F.floor((secs - lo) / width) == i).coalesce(1)
+         .write.parquet(f"{scratch}/in/part-{i}"))
+    stream = (spark.readStream.schema(TABLE_SCHEMAS["state_vectors"])
+              .option("maxFilesPerTrigger", "1").parquet(f"{scratch}/in/*"))
+    runner.append_files(dedupe_states(stream, forget_after="1 hour"), f"{scratch}/out",
+                        f"{scratch}/ck")
+    out = spark.read.parquet(f"{scratch}/out")
+    # The stored copies of a poll are close together, so the bounded form is exact here.
+    assert out.count() == out.select("snapshot_time", "icao24").distinct().count()
+    assert out.count() == states.select("snapshot_time", "icao24").distinct().count()
