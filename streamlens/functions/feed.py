@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The four whitespace characters JSON allows around a value.
+JSON_SPACE = " \t\r\n"
+
 # The seven record keys and their column types, in the feed's own order.
 FEED_FIELDS: list[tuple[str, str]] = [
     ("callsign", "string"),
@@ -63,7 +66,7 @@ def feed_fields(raw: Column, value: Column | str) -> Column:
     Lines that are not an object give all seven columns null.
     """
     line = F.col(value) if isinstance(value, str) else value
-    stripped = F.regexp_replace(line, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    stripped = F.btrim(line, F.lit(JSON_SPACE))
     is_object = F.coalesce(
         raw.isNotNull()
         & raw.getField(_CORRUPT).isNull()

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from streamlens.functions.feed import JSON_SPACE
+
 _CORRUPT = "_corrupt_record"
 
 PROGRESS_SCHEMA = (
@@ -31,7 +33,7 @@ def parse_progress(value: Column | str) -> Column:
     """Parse a progress line; adds ``complete``: the line is one whole object."""
     v = F.col(value) if isinstance(value, str) else value
     rec = F.from_json(v, PROGRESS_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    stripped = F.regexp_replace(v, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    stripped = F.btrim(v, F.lit(JSON_SPACE))
     complete = F.coalesce(
         rec.isNotNull()
         & rec.getField(_CORRUPT).isNull()
