@@ -42,14 +42,21 @@ IBERIA = {
 _CORRUPT = "_corrupt_line"
 # Strict JSON: no single-quoted strings; NaN and Infinity literals stay allowed.
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
-_VARIANT_SCHEMA = ", ".join(f"{name} variant" for name, _ in FEED_FIELDS) + f", {_CORRUPT} string"
+# The line is parsed inside a wrapper object, so that text after the line's
+# own object breaks the wrapper instead of being ignored.
+_VARIANT_SCHEMA = (
+    "line struct<" + ", ".join(f"{name}: variant" for name, _ in FEED_FIELDS)
+    + f">, `~end` int, {_CORRUPT} string"
+)
+
 
 def feed_json(value: Column | str) -> Column:
     """The raw parse of a feed line: one ``VARIANT`` per key plus the
     corrupt-record text.  Materialise it in its own projection and pass it
     to :func:`feed_fields`, so each line is parsed once."""
     line = F.col(value) if isinstance(value, str) else value
-    return F.from_json(line, _VARIANT_SCHEMA, _JSON_OPTIONS)
+    wrapped = F.concat(F.lit('{"line":'), line, F.lit(',"~end":1}'))
+    return F.from_json(wrapped, _VARIANT_SCHEMA, _JSON_OPTIONS)
 
 
 def feed_fields(raw: Column, value: Column | str) -> Column:
@@ -70,6 +77,8 @@ def feed_fields(raw: Column, value: Column | str) -> Column:
     is_object = F.coalesce(
         raw.isNotNull()
         & raw.getField(_CORRUPT).isNull()
+        & raw.getField("line").isNotNull()
+        & (raw.getField("~end") == 1)
         & stripped.startswith("{")
         & stripped.endswith("}"),
         F.lit(False),
@@ -77,7 +86,7 @@ def feed_fields(raw: Column, value: Column | str) -> Column:
     typed = []
     bad = []
     for name, kind in FEED_FIELDS:
-        v = raw.getField(name)
+        v = raw.getField("line").getField(name)
         ok = _accepted(v, kind)
         value_ok = is_object & (v.isNull() | ok)
         typed.append(F.when(value_ok, F.try_variant_get(v, "$", kind)).alias(name))
@@ -163,8 +172,19 @@ def in_rectangle(
 
 
 def encode_record(**fields: Column) -> Column:
-    """One JSON object with the given keys; null values are written as null."""
-    return F.to_json(
-        F.struct(*[c.alias(k) for k, c in fields.items()]),
-        {"ignoreNullFields": "false"},
-    )
+    """One JSON object with the given keys; null values are written as null.
+
+    Not-a-number is written as the ``NaN`` literal, which the feed's parser
+    reads back, not as text.
+    """
+    numbers = {name for name, kind in FEED_FIELDS if kind == "double"}
+    options = {"ignoreNullFields": "false"}
+    whole = F.to_json(F.struct(*[c.alias(k) for k, c in fields.items()]), options)
+    pairs = []
+    for k, c in fields.items():
+        pair = F.regexp_extract(F.to_json(F.struct(c.alias(k)), options), r"(?s)^\{(.*)\}$", 1)
+        pairs.append(F.when(F.isnan(c), F.lit(f'"{k}":NaN')).otherwise(pair) if k in numbers else pair)
+    odd = [F.coalesce(F.isnan(c), F.lit(False)) for k, c in fields.items() if k in numbers]
+    if not odd:
+        return whole
+    return F.when(_any(odd), F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))).otherwise(whole)

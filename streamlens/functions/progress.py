@@ -21,7 +21,7 @@ PROGRESS_SCHEMA = (
     "eventTime struct<min: string, max: string, avg: string, watermark: string>, "
     "stateOperators array<struct<operatorName: string, numRowsTotal: bigint, "
     "numRowsUpdated: bigint, memoryUsedBytes: bigint, numRowsDroppedByWatermark: bigint, "
-    "customMetrics: map<string, bigint>>>, "
+    "customMetrics: map<string, double>>>, "
     "sources array<struct<description: string, startOffset: string, endOffset: string, "
     "numInputRows: bigint>>, "
     "sink struct<description: string, numOutputRows: bigint>, "
@@ -33,10 +33,14 @@ def parse_progress(value: Column | str) -> Column:
     """Parse a progress line; adds ``complete``: the line is one whole object."""
     v = F.col(value) if isinstance(value, str) else value
     rec = F.from_json(v, PROGRESS_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    # Whether the line is one whole object does not depend on the fields' types.
+    wrapped = F.concat(F.lit('{"line":'), v, F.lit(',"~end":1}'))
+    whole = F.from_json(wrapped, "line variant, `~end` int")
     stripped = F.btrim(v, F.lit(JSON_SPACE))
     complete = F.coalesce(
         rec.isNotNull()
-        & rec.getField(_CORRUPT).isNull()
+        & (whole.getField("~end") == 1)
+        & F.schema_of_variant(whole.getField("line")).startswith("OBJECT")
         & stripped.startswith("{")
         & stripped.endswith("}"),
         F.lit(False),

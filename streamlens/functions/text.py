@@ -31,7 +31,7 @@ def longer_than(word: Column | str, n: int) -> Column:
 
 def is_blank(line: Column | str) -> Column:
     """True for an empty line or one holding only spaces, tabs and CRs."""
-    return F.regexp_like(_col(line), F.lit("^[ \\t\\r]*$"))
+    return F.btrim(_col(line), F.lit(" \t\r")) == ""
 
 
 def _col(c: Column | str) -> Column:

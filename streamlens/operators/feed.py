@@ -120,11 +120,11 @@ def finalised_flights_by_window(msgs: DataFrame, size: str = "10 seconds",
                                 delay: str = "1 second") -> DataFrame:
     """Distinct flights per country and window for append mode: each window
     is emitted once the watermark passes its end and late messages are
-    dropped.  Deduplication within the watermark feeds a count, the
-    streaming form of a distinct count."""
+    dropped.  Deduplication feeds a count, the streaming form of a distinct
+    count; a window's flights are forgotten when the watermark passes it."""
     f = (flight_messages(msgs).withWatermark("sent_at", delay)
          .select(F.window("sent_at", size, slide).alias("w"), "country", "callsign"))
-    pairs = f.dropDuplicatesWithinWatermark(["w", "country", "callsign"])
+    pairs = f.dropDuplicates(["w", "country", "callsign"])
     return (pairs.groupBy("w", "country").agg(F.count(F.lit(1)).alias("flights"))
             .select(F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "country", "flights"))
@@ -260,6 +260,26 @@ def position_jumps(msgs: DataFrame, max_speed_ms: float = 340.0,
             .where("_jump").drop("_jump"))
 
 
+def hourly_traffic(msgs: DataFrame, resent_within: int = 20, segment_seconds: int = 600) -> DataFrame:
+    """``country, hour, flights, messages, resent_share`` per origin country and hour.
+
+    ``msgs`` has each message's line as ``value``.  A message is re-sent when
+    the same line was sent at most ``resent_within`` seconds before it.
+    """
+    rows = msgs.where("is_object").select(
+        "line_id", "sent_at", "country", F.md5("value").alias("text"),
+        F.when(usable_callsign("callsign"), F.col("callsign")).alias("flight"))
+    rows = previous_in_key(rows, "text", "sent_at", ["line_id"], ["sent_at"], segment_seconds=segment_seconds)
+    gap = F.unix_micros("sent_at") - F.unix_micros("prev_sent_at")
+    resent = F.coalesce(gap <= resent_within * 1_000_000, F.lit(False)).cast("int")
+    # One row per flight first, so a busy country is counted by many tasks.
+    flights = rows.groupBy("country", hour_of("sent_at").alias("hour"), "flight").agg(
+        F.count("*").alias("n"), F.sum(resent).alias("resent"))
+    return flights.groupBy("country", "hour").agg(
+        F.count("flight").alias("flights"), F.sum("n").alias("messages"),
+        (F.sum("resent") / F.sum("n")).alias("resent_share"))
+
+
 def transition_label(prev: str, cur: str) -> F.Column:
     return (F.when(F.col(prev) & ~F.col(cur), F.lit("takeoff"))
             .when(~F.col(prev) & F.col(cur), F.lit("landing")))
@@ -304,13 +324,17 @@ def flight_summaries(msgs: DataFrame) -> DataFrame:
 
 
 def grid_density(msgs: DataFrame) -> DataFrame:
-    """``cell_lat, cell_lon, messages, flights`` per one-degree cell."""
+    """``cell_lat, cell_lon, messages, flights`` per one-degree cell.
+
+    Coordinates beyond the range of an int are no position and are left out.
+    """
     ok = (F.col("is_object") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
           & ~F.isnan("latitude") & ~F.isnan("longitude"))
     cells = msgs.where(ok).select(
-        F.floor("latitude").cast("int").alias("cell_lat"),
-        F.floor("longitude").cast("int").alias("cell_lon"),
+        F.floor("latitude").try_cast("int").alias("cell_lat"),
+        F.floor("longitude").try_cast("int").alias("cell_lon"),
         F.when(usable_callsign("callsign"), F.col("callsign")).alias("flight"))
+    cells = cells.where("cell_lat is not null and cell_lon is not null")
     return cells.groupBy("cell_lat", "cell_lon").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("flight").alias("flights"))
 

@@ -99,7 +99,9 @@ def previous_in_key(
     last = rows.where("_last").select(*part, F.struct(*[F.col(c) for c in carry]).alias("_row"))
     w_seg = Window.partitionBy(*keys).orderBy("_seg")
     prev_seg = last.select(*part, F.lag("_row").over(w_seg).alias("_prevseg"))
-    out = rows.join(prev_seg, part, "left")
+    prev_seg = prev_seg.toDF(*[f"_of_{c}" for c in part], "_prevseg")
+    same = [rows[c].eqNullSafe(prev_seg[f"_of_{c}"]) for c in part]
+    out = rows.join(prev_seg, same, "left").drop(*[f"_of_{c}" for c in part])
     for c in carry:
         value = F.when(F.col("_first"), F.col("_prevseg").getField(c)).otherwise(
             F.col(f"_lag_{c}"))

@@ -22,7 +22,9 @@ def approx_distinct(col: Column | str, lg_config_k: int = 14) -> Column:
     """Estimated number of distinct non-null values (about 0.8% error at
     ``lg_config_k=14``, exact for small sets)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+    # The sketch passes over empty strings, so every value gets a first letter.
+    marked = F.when(c.isNotNull(), F.concat(F.lit("x"), c.cast("string")))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_config_k))
 
 
 def approx_quantiles(col: Column | str, probabilities: list[float],

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions.feed import encode_record, in_rectangle, vertical_state
+from streamlens.functions.feed import encode_record, in_rectangle, usable_callsign, vertical_state
 from streamlens.operators.feed import transition_label
 from streamlens.operators.ordering import last_by, previous_in_key
 
@@ -90,3 +90,32 @@ def regional_vertical_states(states: DataFrame, **bounds: float) -> DataFrame:
     s = regional_states(states, **bounds).where(F.col("vertical_rate").isNotNull())
     return (s.groupBy("snapshot_time", vertical_state("vertical_rate").alias("vertical_state"))
             .agg(F.count(F.lit(1)).alias("aircraft")))
+
+
+def feed_agreement(msgs: DataFrame, states: DataFrame, poll_seconds: int = 10) -> DataFrame:
+    """Per hour, how a relaying feed's messages compare with the states they came from.
+
+    ``hour, messages, agreeing, stale, disagreeing, unmatched``: a message
+    belongs to the poll at or before its sending.  It agrees when a state of its
+    callsign at that poll has the same content, is stale when only an earlier
+    state has, and is unmatched without any state at that poll.
+    """
+    content = ["country", "longitude", "latitude", "velocity", "vertical_rate"]
+    # Contents are compared by digest, in which null equals null and -0.0 equals 0.0.
+    digest = F.md5(F.to_json(F.struct("country", *[(F.col(c) + 0.0).alias(c) for c in content[1:]])))
+    poll = F.timestamp_seconds(F.floor(F.unix_micros("sent_at") / (poll_seconds * 1_000_000)) * poll_seconds)
+    sent = (msgs.where(~F.col("malformed") & usable_callsign("callsign"))
+            .select("callsign", poll.alias("poll"), digest.alias("content"))
+            .groupBy("callsign", "poll", "content").agg(F.count("*").alias("n")))
+    known = (states.where(usable_callsign("callsign")).withColumnRenamed("origin_country", "country")
+             .select("callsign", F.col("snapshot_time").alias("poll"), digest.alias("content")))
+    polled = known.select("callsign", "poll").distinct().withColumn("matched", F.lit(True))
+    same = known.distinct().withColumn("same", F.lit(True))
+    first = known.groupBy("callsign", "content").agg(F.min("poll").alias("first"))
+    found = (sent.join(polled, ["callsign", "poll"], "left").join(same, ["callsign", "poll", "content"], "left")
+             .join(first, ["callsign", "content"], "left"))
+    kind = (F.when(F.col("matched").isNull(), "unmatched").when(F.col("same"), "agreeing")
+            .when(F.col("first") < F.col("poll"), "stale").otherwise("disagreeing"))
+    total = lambda name: F.sum(F.when(F.col("kind") == name, F.col("n")).otherwise(0)).alias(name)
+    return (found.withColumn("kind", kind).groupBy(F.date_trunc("hour", "poll").alias("hour"))
+            .agg(F.sum("n").alias("messages"), *map(total, ["agreeing", "stale", "disagreeing", "unmatched"])))

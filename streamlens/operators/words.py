@@ -63,12 +63,18 @@ def stamped_long_words(lines: DataFrame, longer: int = 3) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n")).drop("_n"))
 
 
+def watermarked_lines(lines: DataFrame, delay: str) -> DataFrame:
+    """Distinct lines under a watermark on the stamp, which also lets the
+    stream forget the lines it has passed."""
+    return lines.withWatermark("stamped_at", delay).dropDuplicates(["line_id", "stamped_at"])
+
+
 def watermarked_long_words(lines: DataFrame, longer: int = 3,
                            delay: str = "1 second") -> DataFrame:
     """``word, ingested_at`` pairs like :func:`stamped_long_words`, but each
     pair is emitted once final: a one-second watermark on the stamp closes
     a pair and drops late lines (append output mode)."""
-    toks = (lines.withWatermark("stamped_at", delay)
+    toks = (watermarked_lines(lines, delay)
             .select(F.col("stamped_at").alias("ingested_at"),
                     F.explode(split_words("value")).alias("word"))
             .where(longer_than("word", longer)))
@@ -130,7 +136,7 @@ def finalised_window_counts(lines: DataFrame, size: str = "10 seconds",
     """Per-window word counts for append mode: a window's counts are emitted
     once the watermark (max stamp minus ``delay``) passes its end; later
     rows for it are dropped."""
-    toks = words(lines.withWatermark("stamped_at", delay), "stamped_at")
+    toks = words(watermarked_lines(lines, delay), "stamped_at")
     return (toks.groupBy(F.window("stamped_at", size, slide).alias("w"), "word").count()
             .select(F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "word", "count"))

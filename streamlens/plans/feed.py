@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import feed as ops
 from streamlens.operators import sketches
-from streamlens.operators.ordering import previous_in_key
 from streamlens.session import run_folder
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import runner
-from streamlens.streaming.versioned import BatchOutputs, VersionedTable
+from streamlens.streaming.versioned import BatchOutputs
 
 TABLE = "flight_feed"
 
@@ -43,7 +42,7 @@ def _result_table(stream: DataFrame, name: str, spark: SparkSession) -> DataFram
     return runner.complete_result_table(stream, name, f"{run}/table", f"{run}/checkpoint")
 
 
-def _parse_cte(source: str) -> str:
+def parse_cte(source: str) -> str:
     """SQL CTEs ``d`` (the lines, column ``value``) to ``p`` (parsed)."""
     return f"""
 d AS ({source}),
@@ -88,7 +87,7 @@ p AS (SELECT *, NOT is_object OR bad_field AS malformed,
 
 # Oracle building block: the feed's distinct lines parsed per the record rules
 # (exactly one JSON object; each of the seven keys of the right JSON type).
-PARSED_FEED_CTE = _parse_cte("SELECT DISTINCT line_id, sent_at, value FROM flight_feed")
+PARSED_FEED_CTE = parse_cte("SELECT DISTINCT line_id, sent_at, value FROM flight_feed")
 
 
 # --- streaming jobs ---------------------------------------------------------
@@ -216,11 +215,12 @@ FROM p WHERE is_object AND usable GROUP BY callsign
 
 
 def _merge_first_report(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """First sightings: a callsign already reported keeps its row."""
+    """First sightings: of all messages so far, also those that arrive late."""
     first = ops.new_flights(ops.messages(batch))
     if current is None:
         return first
-    return current.unionByName(first.join(current.select("callsign"), "callsign", "left_anti"))
+    columns = ["first_seen", "line_id", "country"]
+    return ops.first_by(current.unionByName(first), "callsign", ["first_seen", "line_id"], columns)
 
 
 def new_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,45 +242,19 @@ FROM p WHERE is_object AND usable GROUP BY callsign
 
 def ground_transitions(spark: SparkSession, folder: str, segment_seconds: int = 600,
                        max_files: int | None = None) -> DataFrame:
-    """Take-offs and landings per flight, reported once per transition also
-    across restarts: each micro-batch is compared with the last flag kept
-    per callsign in a durable table, and its transitions are written to a
-    per-batch output that a replay overwrites."""
+    """Take-offs and landings per flight, each reported once.
+
+    The stream lands the on-ground flag of every usable message in a narrow
+    durable table; transitions are found over that table, so neither lines
+    delivered again nor late ones in a later batch change the result.
+    """
     run = run_folder(spark, "ground_transitions")
-    last = VersionedTable(spark, f"{run}/last",
-                          "callsign string, sent_at timestamp, line_id bigint, on_ground boolean")
-    out = BatchOutputs(spark, f"{run}/out",
-                       "line_id bigint, callsign string, sent_at timestamp, transition string, "
-                       "country string")
-    stream = feed_stream(spark, folder, max_files)
-
-    def detect(batch: DataFrame, batch_id: int) -> None:
-        rows = (ops.messages(batch)
-                .where(~F.col("malformed") & F.col("on_ground").isNotNull()
-                       & ops.usable_callsign("callsign"))
-                .select("line_id", "callsign", "sent_at", "on_ground", "country",
-                        F.lit(False).alias("carried")))
-        prior = last.latest_before(batch_id)
-        if prior is not None:
-            rows = rows.unionByName(prior.select(
-                "line_id", "callsign", "sent_at", "on_ground",
-                F.lit(None).cast("string").alias("country"), F.lit(True).alias("carried")))
-        rows = rows.persist()
-        with_prev = previous_in_key(rows, "callsign", "sent_at", ["line_id"], ["on_ground"],
-                                    segment_seconds=segment_seconds)
-        found = (with_prev.where(~F.col("carried")
-                                 & (F.col("prev_on_ground") != F.col("on_ground")))
-                 .select("line_id", "callsign", "sent_at",
-                         ops.transition_label("prev_on_ground", "on_ground").alias("transition"),
-                         "country"))
-        out.write(found, batch_id)
-        latest = ops.last_by(rows, "callsign", ["sent_at", "line_id"],
-                             ["sent_at", "line_id", "on_ground"])
-        last.write(latest, batch_id)
-        rows.unpersist()
-
-    runner.per_batch(stream, f"{run}/checkpoint", detect)
-    return out.read()
+    flags = (ops.parse_feed(feed_stream(spark, folder, max_files))
+             .where(~F.col("malformed") & F.col("on_ground").isNotNull() & ops.usable_callsign("callsign"))
+             .select("line_id", "callsign", "sent_at", "on_ground", "country", "malformed"))
+    runner.append_files(flags, f"{run}/flags", f"{run}/checkpoint")
+    landed = spark.read.schema(flags.schema).parquet(f"{run}/flags").distinct()
+    return ops.ground_transitions(landed, segment_seconds)
 
 
 GROUND_TRANSITIONS_SQL = f"""WITH {PARSED_FEED_CTE},
@@ -447,7 +421,7 @@ def flight_table(spark: SparkSession, folder: str) -> DataFrame:
     return ops.flight_table(feed(spark, folder))
 
 
-FLIGHT_TABLE_SQL = f"""WITH {_parse_cte("SELECT DISTINCT value FROM flight_feed")}
+FLIGHT_TABLE_SQL = f"""WITH {parse_cte("SELECT DISTINCT value FROM flight_feed")}
 SELECT country, callsign, longitude, latitude, velocity, vertical_rate FROM p
 """
 
@@ -529,6 +503,22 @@ def feed_position_jumps(spark: SparkSession, folder: str) -> DataFrame:
     return ops.position_jumps(messages(spark, folder))
 
 
+def country_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct flights, messages and the share of re-sent ones per origin country and hour."""
+    return ops.hourly_traffic(messages(spark, folder, keep_value=True))
+
+
+COUNTRY_HOURLY_TRAFFIC_SQL = f"""WITH {PARSED_FEED_CTE},
+r AS (SELECT *, coalesce(sent_at - lag(sent_at) OVER (PARTITION BY value ORDER BY sent_at, line_id)
+                         <= INTERVAL 20 SECOND, false) AS resent
+      FROM p WHERE is_object)
+SELECT country, date_trunc('hour', sent_at) AS hour,
+       count(DISTINCT CASE WHEN usable THEN callsign END) AS flights, count(*) AS messages,
+       sum(resent::INT) / count(*) AS resent_share
+FROM r GROUP BY 1, 2
+"""
+
+
 def approx_flights_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct flights per country (HLL sketch per country)."""
     f = ops.flight_messages(messages(spark, folder))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.operators import states as ops
+from streamlens.operators.feed import messages
+from streamlens.plans.feed import parse_cte
 from streamlens.session import run_folder
 from streamlens.sources.tables import TABLE_SCHEMAS, read_table, stream_table
 from streamlens.streaming import runner
@@ -122,3 +124,25 @@ FROM s WHERE latitude BETWEEN 36.173357 AND 44.024422 AND longitude BETWEEN -10.
   AND NOT isnan(latitude) AND NOT isnan(longitude) AND vertical_rate IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def state_feed_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the relaying feed agrees with the tracking service, is stale or differs, per hour."""
+    return ops.feed_agreement(messages(read_table(spark, folder, "relay_feed")), states(spark, folder))
+
+
+STATE_FEED_AGREEMENT_SQL = f"""WITH {parse_cte("SELECT DISTINCT line_id, sent_at, value FROM relay_feed")},
+g AS (SELECT *, to_timestamp(floor(epoch(sent_at) / 10) * 10)::TIMESTAMP AS poll FROM p WHERE NOT malformed AND usable),
+s AS (SELECT DISTINCT callsign, snapshot_time::TIMESTAMP AS polled, {{'a': origin_country, 'b': longitude, 'c': latitude,
+             'd': velocity, 'e': vertical_rate}} AS content FROM state_vectors WHERE callsign IS NOT NULL),
+c AS (SELECT line_id, any_value(poll) AS poll,
+             CASE WHEN NOT coalesce(bool_or(polled = poll), false) THEN 'unmatched'
+                  WHEN bool_or(polled = poll AND same) THEN 'agreeing'
+                  WHEN bool_or(polled < poll AND same) THEN 'stale' ELSE 'disagreeing' END AS kind
+      FROM (SELECT line_id, poll, polled, content IS NOT DISTINCT FROM {{'a': country, 'b': longitude, 'c': latitude,
+                   'd': velocity, 'e': vertical_rate}} AS same FROM g LEFT JOIN s USING (callsign)) GROUP BY line_id)
+SELECT date_trunc('hour', poll) AS hour, count(*) AS messages, count(*) FILTER (kind = 'agreeing') AS agreeing,
+       count(*) FILTER (kind = 'stale') AS stale, count(*) FILTER (kind = 'disagreeing') AS disagreeing,
+       count(*) FILTER (kind = 'unmatched') AS unmatched
+FROM c GROUP BY 1
+"""

@@ -80,7 +80,7 @@ def finalised_long_words(spark: SparkSession, folder: str) -> DataFrame:
     """Word/stamp pairs emitted once final under a one-second watermark on
     the stamp (append mode); lines behind the watermark are dropped."""
     run = run_folder(spark, "finalised_long_words")
-    stream = words.watermarked_long_words(line_stream(spark, folder))
+    stream = words.watermarked_long_words(stream_table(spark, folder, TABLE))
     runner.append_files(stream, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
@@ -89,7 +89,7 @@ def finalised_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-window word counts emitted once the one-second watermark passes
     the window end (append mode); later rows for it are dropped."""
     run = run_folder(spark, "finalised_window_counts")
-    stream = words.finalised_window_counts(line_stream(spark, folder))
+    stream = words.finalised_window_counts(stream_table(spark, folder, TABLE))
     runner.append_files(stream, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 

@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 SETTING = "spark.checkpoint.dir"
+# Names a run whose streaming jobs are to be continued.
+RUN_SETTING = "spark.streamlens.run"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,5 +41,11 @@ def use_checkpoint_dir(spark: SparkSession, path: str) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/streamlens/{job}/{uuid.uuid4().hex}"
+    """Folder of one run of ``job`` under the checkpoint root.
+
+    A new folder for each call, unless the session names a run in
+    ``spark.streamlens.run``: then every job uses its folder of that name, and
+    calling a streaming job again carries on from its checkpoint.
+    """
+    run = spark.conf.get(RUN_SETTING, None) or uuid.uuid4().hex
+    return f"{checkpoint_root(spark)}/streamlens/{job}/{run}"

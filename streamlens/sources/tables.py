@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Declared schemas of the six stored tables of the flight and text domain.
+# Declared schemas of the stored tables of the flight and text domain.
 TABLE_SCHEMAS: dict[str, str] = {
     "flight_feed": "line_id bigint, sent_at timestamp, value string",
+    "relay_feed": "line_id bigint, sent_at timestamp, value string",
     "state_vectors": (
         "snapshot_time timestamp, icao24 string, callsign string, origin_country string, "
         "time_position timestamp, last_contact timestamp, longitude double, latitude double, "

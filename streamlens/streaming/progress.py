@@ -1,11 +1,10 @@
 """Logging streaming progress records.
 
-A :class:`ProgressLog` is a ``StreamingQueryListener`` that keeps the JSON
-progress record of every finished micro-batch of the session's queries and
-writes them, with the time they were logged, as a ``progress_log`` table
-(``logged_at timestamp, value string``) that the progress operators read.
-Progress records are small (one per batch), so they are held on the driver
-until written.
+A :class:`ProgressLog` is a ``StreamingQueryListener`` that writes the JSON
+progress record of every finished micro-batch, with the time it was logged, to
+a ``progress_log`` table (``logged_at timestamp, value string``) that the
+progress operators read.  Only records of the last few batches are held on the
+driver until they are written.
 """
 
 from __future__ import annotations
@@ -13,61 +12,72 @@ from __future__ import annotations
 import datetime as dt
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 LOG_SCHEMA = "logged_at timestamp, value string"
 
 
 class ProgressLog(StreamingQueryListener):
-    def __init__(self) -> None:
-        self._lines: list[tuple[dt.datetime, str]] = []
-        self._lock = threading.Lock()
+    """Appends progress records to the table at ``path``, ``batch`` at a time.
+
+    Records of all queries of the session are logged, or only those of one run
+    after :meth:`follow`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, batch: int = 50) -> None:
+        self._spark, self._path, self._batch = spark, path, batch
+        self._lines: list[tuple[str, dt.datetime, str]] = []
+        self._run: str | None = None
+        self._ended: set[str] = set()
+        self._changed = threading.Condition()
 
     def onQueryStarted(self, event) -> None:
         pass
 
     def onQueryProgress(self, event) -> None:
-        line = event.progress.json
-        with self._lock:
-            self._lines.append((dt.datetime.now(dt.timezone.utc), line))
+        with self._changed:
+            self._lines.append((str(event.progress.runId), dt.datetime.now(dt.timezone.utc), event.progress.json))
+            full = len(self._lines) >= self._batch
+        if full:
+            self.flush()
 
     def onQueryIdle(self, event) -> None:
         pass
 
     def onQueryTerminated(self, event) -> None:
-        pass
-
-    def lines(self) -> list[tuple[dt.datetime, str]]:
-        with self._lock:
-            return list(self._lines)
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.lines(), LOG_SCHEMA)
-
-    def append_to(self, spark: SparkSession, path: str) -> None:
-        """Append the records logged so far to the log table at ``path``."""
-        self.to_frame(spark).write.mode("append").parquet(path)
-
-
-def attach(spark: SparkSession) -> ProgressLog:
-    log = ProgressLog()
+        self.flush()
+        with self._changed:
+            self._ended.add(str(event.runId))
+            self._changed.notify_all()
+
+    def follow(self, query: StreamingQuery) -> None:
+        """Keep only the records of this run of ``query``."""
+        self._run = str(query.runId)
+
+    def flush(self) -> None:
+        """Write the records logged so far."""
+        with self._changed:
+            lines = [(at, value) for run, at, value in self._lines if self._run in (None, run)]
+            self._lines.clear()
+            if lines:
+                self._spark.createDataFrame(lines, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path)
+
+    def finish(self, timeout: float = 60.0) -> None:
+        """Wait until the followed run has reported its end, then stop listening."""
+        with self._changed:
+            self._changed.wait_for(lambda: self._run in self._ended, timeout)
+        detach(self._spark, self)
+
+
+def attach(spark: SparkSession, path: str) -> ProgressLog:
+    """Log the session's streaming progress to ``path`` from now on."""
+    log = ProgressLog(spark, path)
     spark.streams.addListener(log)
     return log
 
 
 def detach(spark: SparkSession, log: ProgressLog) -> None:
+    """Stop logging and write what is left."""
     spark.streams.removeListener(log)
-
-
-def save_progress(query, path: str) -> None:
-    """Append a finished query's progress records to the log table at ``path``.
-
-    Uses the query's own record of its recent batches (the last
-    ``spark.sql.streaming.numRecentProgressUpdates``); attach a
-    :class:`ProgressLog` to keep every batch of a long-running query.
-    """
-    spark = query.sparkSession if hasattr(query, "sparkSession") else SparkSession.getActiveSession()
-    now = dt.datetime.now(dt.timezone.utc)
-    lines = [(now, p.json) for p in query.recentProgress]
-    spark.createDataFrame(lines, LOG_SCHEMA).write.mode("append").parquet(path)
+    log.flush()

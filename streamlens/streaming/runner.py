@@ -12,17 +12,19 @@ it again on the same checkpoint carries on with no lost or repeated input.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from streamlens.streaming.progress import save_progress
+from streamlens.streaming.progress import attach
 from streamlens.streaming.versioned import BatchOutputs, VersionedTable
 
 BOUNDED = {"availableNow": True}
 
+# How long a replaced result stays readable for those who opened it earlier.
+RETAIN_SECONDS = 3600.0
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -41,50 +43,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
             spark.conf.set(CHANGELOG, "true")
 
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
 def _bounded(trigger: dict) -> bool:
     return bool(trigger.get("availableNow") or trigger.get("once"))
 
 
-@contextmanager
-def state_width(spark: SparkSession, bounded: bool) -> Iterator[None]:
-    """During a bounded run, use at most one shuffle (and state) partition
-    per available core, never more than the session's setting.
-
-    Every micro-batch touches every state partition, so partitions beyond
-    the cores only add per-partition overhead.  The width is recorded in
-    the checkpoint when a query first starts and reused on restart.
-    Unbounded runs keep the session's setting untouched.
-    """
-    if not bounded:
-        yield
-        return
-    before = spark.conf.get(SHUFFLE_PARTITIONS)
-    width = min(int(before), max(1, spark.sparkContext.defaultParallelism))
-    spark.conf.set(SHUFFLE_PARTITIONS, str(width))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)
-
-
 def _run(writer, trigger: dict, name: str | None,
          progress_path: str | None = None) -> StreamingQuery:
-    spark = SparkSession.getActiveSession()
-    with state_width(spark, _bounded(trigger)):
-        return _finish(_start(writer, trigger, name), trigger, progress_path)
-
-
-def _finish(query: StreamingQuery, trigger: dict,
-            progress_path: str | None = None) -> StreamingQuery:
-    if trigger.get("availableNow") or trigger.get("once"):
+    log = attach(SparkSession.getActiveSession(), progress_path) if progress_path else None
+    query = _start(writer, trigger, name)
+    if log:
+        log.follow(query)
+    if _bounded(trigger):
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
-        if progress_path:
-            save_progress(query, progress_path)
+        if log:
+            log.finish()
     return query
 
 
@@ -103,28 +77,27 @@ def complete_result_table(
     checkpoint: str,
     trigger: dict = BOUNDED,
     progress_path: str | None = None,
-    keep: int = 3,
 ) -> DataFrame | StreamingQuery:
     """Keep a streaming aggregate's complete result as a named table.
 
     Every trigger replaces the whole result (complete output mode).  The
     result is stored durably under ``location`` rather than in driver memory
-    and registered as temporary view ``name``; returns that view's
-    DataFrame for bounded runs, the running query otherwise.  With
-    ``progress_path``, a bounded run appends its progress records there
-    as a progress log table.  Only the newest ``keep`` results this run
-    wrote are kept.
+    and registered as temporary view ``name`` after every trigger, so it can
+    be queried while the stream runs; returns that view's DataFrame for
+    bounded runs, the running query otherwise.  With ``progress_path``, the
+    progress record of every batch is appended there as a progress log table.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, location, keep=keep)
+    table = VersionedTable(spark, location, retain_seconds=RETAIN_SECONDS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
+        table.read().createOrReplaceTempView(name)
 
     writer = (stream.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     query = _run(writer, trigger, name, progress_path)
-    if not (trigger.get("availableNow") or trigger.get("once")):
+    if not _bounded(trigger):
         return query
     result = table.latest_before(None)
     if result is None:
@@ -149,7 +122,7 @@ def memory_result_table(
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     query = _run(writer, trigger, name)
-    if not (trigger.get("availableNow") or trigger.get("once")):
+    if not _bounded(trigger):
         return query
     return stream.sparkSession.table(name)
 
@@ -181,7 +154,6 @@ def upsert_table(
     schema: str,
     trigger: dict = BOUNDED,
     name: str | None = None,
-    keep: int = 3,
 ) -> VersionedTable | StreamingQuery:
     """Merge each micro-batch into a durable keyed table.
 
@@ -189,10 +161,9 @@ def upsert_table(
     (``None`` before the first batch) and the batch's rows.  Each batch's
     merge is written as a new committed snapshot; replaying a batch rebuilds
     the same snapshot, so updates are neither lost nor applied twice.
-    Only the newest ``keep`` snapshots this run wrote are kept.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, location, schema, keep=keep)
+    table = VersionedTable(spark, location, schema, retain_seconds=RETAIN_SECONDS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = table.latest_before(batch_id)
@@ -201,7 +172,7 @@ def upsert_table(
     writer = (stream.writeStream.outputMode("append").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
     query = _run(writer, trigger, name)
-    if not (trigger.get("availableNow") or trigger.get("once")):
+    if not _bounded(trigger):
         return query
     return table
 

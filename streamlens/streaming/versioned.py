@@ -5,14 +5,17 @@ A snapshot counts once its write has finished and a ``_COMMITTED`` marker
 has been placed in it (Spark's own ``_SUCCESS`` file can be switched off).  If a
 batch is run again after a failure it rewrites the same snapshot from the
 same input, so the table never sees a batch twice; readers always take the
-newest committed snapshot.  With ``keep``, snapshots this object wrote
-itself are removed once ``keep`` newer ones exist (the previous snapshot,
-which a replayed batch reads, is always kept); snapshots written by other
-runs are never touched.
+newest committed snapshot.  With ``retain_seconds``, a snapshot that this object
+wrote itself is removed once a newer one has replaced it for that long, so
+readers that opened it earlier can finish; the previous snapshot, which a
+replayed batch reads, is always kept, and other runs' snapshots are never
+touched.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
@@ -29,12 +32,12 @@ class VersionedTable:
     """A table kept as one committed Parquet snapshot per batch id."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None,
-                 keep: int | None = None):
+                 retain_seconds: float | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.keep = None if keep is None else max(2, keep)
-        self._written: list[int] = []
+        self.retain_seconds = retain_seconds
+        self._written: dict[int, float] = {}
 
     def snapshot_path(self, batch_id: int) -> str:
         return f"{self.path}/{_PREFIX}{batch_id:012d}"
@@ -74,18 +77,18 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(target)
         fs, marker = _fs(self.spark, f"{target}/{_MARKER}")
         fs.create(marker, True).close()
-        if batch_id not in self._written:
-            self._written.append(batch_id)
+        self._written[batch_id] = time.monotonic()
         self._expire()
 
     def _expire(self) -> None:
-        if self.keep is None:
+        if self.retain_seconds is None:
             return
-        newest = sorted(self._written)[-self.keep:]
-        for batch_id in [b for b in self._written if b not in newest]:
-            fs, old = _fs(self.spark, self.snapshot_path(batch_id))
-            fs.delete(old, True)
-            self._written.remove(batch_id)
+        own = sorted(self._written)
+        for batch_id, newer in zip(own[:-2], own[1:]):
+            if time.monotonic() - self._written[newer] >= self.retain_seconds:
+                fs, old = _fs(self.spark, self.snapshot_path(batch_id))
+                fs.delete(old, True)
+                del self._written[batch_id]
 
     def _read(self, path: str) -> DataFrame:
         reader = self.spark.read

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from streamlens.session import use_checkpoint_dir
 
-TABLES = ["flight_feed", "state_vectors", "text_lines", "ticks", "topic_records", "progress_log"]
+TABLES = ["flight_feed", "relay_feed", "state_vectors", "text_lines", "ticks", "topic_records", "progress_log"]
 
 
 def data_dir(name: str) -> str:

@@ -159,10 +159,9 @@ def test_named_result_table_can_be_queried_with_sql(spark):
 
 
 def test_processing_time_trigger_keeps_running_until_stopped(spark, scratch):
-    from streamlens.streaming.progress import attach, detach
-    import time
+    from streamlens.streaming.progress import attach
 
-    log = attach(spark)
+    log = attach(spark, f"{scratch}/log")
     stream = words.word_counts(stream_table(spark, data_dir("sf0.001"), "text_lines"))
     query = runner.complete_result_table(stream, "live_counts", f"{scratch}/t", f"{scratch}/c",
                                          trigger={"processingTime": "1 second"})
@@ -171,15 +170,12 @@ def test_processing_time_trigger_keeps_running_until_stopped(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    deadline = time.time() + 30
-    while not log.lines() and time.time() < deadline:
-        time.sleep(0.2)
-    detach(spark, log)
+    log.follow(query)
+    log.finish()
     table = VersionedTable(spark, f"{scratch}/t").read()
     expected = words.word_counts(read_table(spark, data_dir("sf0.001"), "text_lines"))
     assert rows_of(table.collect()) == rows_of(expected.collect())
-    assert log.lines(), "the listener logged no progress record"
-    logged = log.to_frame(spark)
+    logged = spark.read.parquet(f"{scratch}/log")
     assert logged.where(F.get_json_object("value", "$.numInputRows") > 0).count() >= 1
 
 
@@ -220,7 +216,7 @@ def test_bounded_first_sightings_forget_after_silence(spark, scratch):
 def test_versioned_table_keeps_only_recent_snapshots_of_its_run(spark, scratch):
     older = VersionedTable(spark, f"{scratch}/t", "k string, n bigint")
     older.write(spark.createDataFrame([("a", 0)], "k string, n bigint"), 0)
-    table = VersionedTable(spark, f"{scratch}/t", "k string, n bigint", keep=2)
+    table = VersionedTable(spark, f"{scratch}/t", "k string, n bigint", retain_seconds=0)
     for b in range(1, 5):
         table.write(spark.createDataFrame([("a", b)], "k string, n bigint"), b)
     # Snapshot 0 came from another run and stays; this run keeps its newest two.
