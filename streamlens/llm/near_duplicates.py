@@ -8,9 +8,11 @@ maximum-likelihood estimate from both sketches drops hopeless candidates; the
 rest are confirmed on the full shingle sets.
 
 Large groups of copies never become all their pairs.  Documents with equal
-sets are one class.  In a bucket, members are compared with a pivot, and only
-pairs that are still in different components stay open; further pivots follow
-until listing the open pairs costs no more than another pass over the buckets.
+sets are one class.  In a bucket, every member is first compared with one
+pivot, which connects most groups.  Only members that are still apart from
+most of their bucket are then compared with all of it: small buckets by listing
+those pairs, large ones inside tasks that hold blocks of bounded size and
+return links only.
 """
 
 from __future__ import annotations
@@ -38,7 +40,9 @@ TOP = (1 << 16) - 2
 # Candidates are dropped when the estimate lies this far below the threshold;
 # that is five standard deviations of an estimate from 160 registers.
 MARGIN = 0.16
-PIVOT_ROUNDS = 8
+# Open pairs of buckets up to this size are listed; larger buckets are compared in blocks.
+LISTED_MEMBERS = 12
+BLOCK_MEMBERS = 2000
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -158,6 +162,49 @@ def _links(pairs: DataFrame, unique: DataFrame, sets: DataFrame, threshold: floa
             .where(shared * 100 >= union * round(threshold * 100)).select("a", "b"))
 
 
+def _block_links(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between the members of large buckets that are apart and all other members.
+
+    ``placed`` has ``bucket, doc_id, component_id, major`` (the bucket's most
+    frequent component), ``rows`` and ``apart`` (members outside of it).  Blocks
+    of members meet blocks of apart members; each of the latter reports one
+    link per component at most.
+    """
+    percent = round(threshold * 100)
+    blocks, turns = (F.ceil(F.col(x) / BLOCK_MEMBERS).cast("int") for x in ("rows", "apart"))
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    keys, columns = ["bucket", "block", "turn"], ["doc_id", "component_id", "shingles"]
+    full = placed.join(sets, "doc_id")
+    members = full.select("bucket", own(blocks).alias("block"), every(turns).alias("turn"), *columns)
+    apart = full.where("component_id != major").select("bucket", own(turns).alias("turn"), every(blocks).alias("block"), *columns)
+    apart = apart.toDF(*apart.columns)
+
+    def compare(block: pa.Table, asked: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        if block.num_rows and asked.num_rows:
+            lists = block.column("shingles").combine_chunks()
+            sizes = lists.value_lengths().to_numpy()
+            values = lists.flatten().to_numpy()
+            order = np.argsort(values)
+            values, of = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+            ids, groups = (block.column(c).to_numpy() for c in ("doc_id", "component_id"))
+            for doc_id, group, own in zip(*(asked.column(c) for c in columns)):
+                own = own.values.to_numpy()
+                low = np.searchsorted(values, own)
+                counts = np.searchsorted(values, own, "right") - low
+                places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                shared = np.bincount(of[places], minlength=len(sizes))
+                linked = shared * 100 >= percent * (sizes + len(own) - shared)
+                linked &= groups != group.as_py()
+                _, first = np.unique(groups[linked], return_index=True)
+                found += [(doc_id.as_py(), int(other)) for other in ids[linked][first]]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return members.groupBy(*keys).cogroup(apart.groupBy(*keys)).applyInArrow(compare, "a bigint, b bigint")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest reachable id of every linked id: columns ``doc_id, component_id``.
 
@@ -204,44 +251,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     width = 2 * BAND_REGISTERS
     buckets = unique.select("doc_id", "registers", band).select(
         F.expr(f"xxhash64(band, substring(registers, band * {width} + 1, {width}))").alias("bucket"), "doc_id")
-    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
     members = staged(buckets.join(shared, "bucket"), "sketch-buckets")
     involved = members.select("doc_id").distinct()
     sets = staged(_sets(docs.join(involved, "doc_id", "left_semi"), shingle_words).dropDuplicates(["doc_id"]),
                   "shingle-sets")
 
-    ends = F.explode(F.array("low", "high")).alias("b")
-    pairs = members.select(F.col("doc_id").alias("a"), ends).where("a != b")
-    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    pairs = members.select(F.col("doc_id").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
     links = staged(_links(pairs, unique, sets, threshold), "links")
-    labels = components(links)
-    for turn in range(PIVOT_ROUNDS + 1):
-        placed = (members.select("bucket", "doc_id").join(labels, "doc_id", "left")
-                  .withColumn("component_id", F.coalesce("component_id", "doc_id")))
-        groups = placed.groupBy("bucket", "component_id").agg(F.count("*").alias("n"))
-        open_buckets = (groups.groupBy("bucket")
-                        .agg(F.sum("n").cast("double").alias("rows"), F.sum(F.col("n").cast("double") ** 2).alias("own"))
-                        .where("rows * rows > own"))
-        placed = staged(placed.join(open_buckets, "bucket"), "open-buckets")
-        size = placed.agg(F.count("*"), F.sum(F.expr("(rows * rows - own) / rows / 2"))).first()
-        if not size[0]:
-            break
-        listed = size[1] <= 4 * size[0] or turn == PIVOT_ROUNDS
-        if listed:
-            other = placed.select("bucket", F.col("doc_id").alias("b"), F.col("component_id").alias("component_b"))
-            pairs = placed.join(other, "bucket").where("doc_id > b")
-        else:
-            pivot = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), F.struct("doc_id", "component_id"))).alias("p")
-            pivots = placed.groupBy("bucket").agg(pivot).select(
-                "bucket", F.col("p.col2.doc_id").alias("b"), F.col("p.col2.component_id").alias("component_b"))
-            pairs = placed.join(pivots, "bucket")
-        pairs = pairs.where("component_id != component_b").select(F.col("doc_id").alias("a"), "b").distinct()
-        more = staged(_links(pairs, unique, sets, threshold), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            labels = components(links)
-        if listed:
-            break
+    placed = (members.select("bucket", "doc_id").join(components(links), "doc_id", "left")
+              .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    groups = placed.groupBy("bucket", "component_id").agg(F.count("*").alias("n"))
+    largest = F.max(F.struct("n", "component_id"))
+    open_buckets = (groups.groupBy("bucket").agg(F.sum("n").alias("rows"), largest.alias("top"))
+                    .where("rows > top.n")
+                    .select("bucket", "rows", (F.col("rows") - F.col("top.n")).alias("apart"), F.col("top.component_id").alias("major")))
+    placed = staged(placed.join(open_buckets, "bucket"), "open-buckets")
+    small = placed.where(F.col("rows") <= LISTED_MEMBERS)
+    other = small.select("bucket", F.col("doc_id").alias("b"), F.col("component_id").alias("component_b"))
+    pairs = (small.join(other, "bucket").where("doc_id > b and component_id != component_b")
+             .select(F.col("doc_id").alias("a"), "b").distinct())
+    large = placed.where(F.col("rows") > LISTED_MEMBERS)
+    more = _links(pairs, unique, sets, threshold).union(_block_links(large, sets, threshold))
+    labels = components(links.union(more))
 
     members_of = found.join(classes, keys, "left").groupBy("doc_id").agg(
         F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("class_id", "doc_id")).alias("class_id"))
