@@ -14,6 +14,7 @@ import functools
 import heapq
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -31,52 +32,61 @@ from streamlens.sources.tables import read_table
 
 GROUP_PIECES = 2000
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
+# White space to Python, but signs of their own to tokenizers.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of texts, remembered word by word.
 
     For byte-level tokenizers that lower-case and drop white space: a word's
     ids do not depend on its neighbours, so a frequent word is tokenised once.
     Words of Latin letters are split with the tokenizer's own pattern and go
-    straight to its model; all others take the whole tokenizer.
+    straight to its model; all others take the whole tokenizer.  The mapping
+    itself holds the words met of late, as little-endian 32-bit ids.
     """
 
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
         steps = json.loads(self.whole.to_str())["pre_tokenizer"]["pretokenizers"]
         self.pattern = regex.compile(steps[0]["pattern"]["Regex"])
-        self.special = [t.content[0] for t in self.whole.get_added_tokens_decoder().values()]
+        special = {t.content[0] for t in self.whole.get_added_tokens_decoder().values()}
+        # Signs that send a word through the whole tokenizer.
+        self.unusual = re.compile("[^!-~\xa1-\u024f]" + "".join("|" + re.escape(x) for x in sorted(special)))
         # The byte-level alphabet: printable Latin-1 stays, other bytes follow from 256 on.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = [b for b in range(256) if b not in printable]
         self.alphabet = {b: 256 + i for i, b in enumerate(others)}
-        self.words: list[dict[str, bytes]] = [{}, {}]
+        self.older: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.older.get(word) or self._word(word)
+        return found
+
     def _word(self, word: str) -> bytes:
-        if max(word) > "\u024f" or any(mark in word for mark in self.special):
+        if self.unusual.search(word):
             return array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
-        out = b""
-        for piece in self.pattern.findall(word.lower()):
-            found = self.pieces.get(piece)
-            if found is None:
-                letters = piece.encode().decode("latin-1").translate(self.alphabet)
-                found = self.pieces[piece] = array("I", [t.id for t in self.whole.model.tokenize(letters)]).tobytes()
-            out += found
-        return out
+        word = word.lower()
+        return b"".join([self.pieces.get(piece) or self._piece(piece)
+                         for piece in ((word,) if word.isalpha() else self.pattern.findall(word))])
+
+    def _piece(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.alphabet)
+        found = self.pieces[piece] = array("I", [t.id for t in self.whole.model.tokenize(letters)]).tobytes()
+        return found
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
-        found = text.split()
-        known, older = self.words
-        if len(known) > REMEMBERED_WORDS:
-            self.words = known, older = [{}, known]
+        if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        if len(self.pieces) > REMEMBERED_WORDS:
             self.pieces.clear()
-        for word in set(found).difference(known):
-            known[word] = older.get(word) or self._word(word)
-        return b"".join(map(known.__getitem__, found))
+        if _SEPARATORS.search(text):
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @functools.cache

@@ -211,3 +211,13 @@ def test_digest_matches_kept_words(spark):
     row = repeated_passages.documents_without_repeats(spark, data_dir("sf0.001")).where("n_words = 0 or n_removed = n_words").first()
     if row:
         assert row["kept_sha256"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_remembered_words_give_the_ids_of_the_whole_tokenizer():
+    # Made-up text with control characters, special tokens and many scripts.
+    texts = ["It's a\x1cb IT'LL x_y 12ab, don't!", "İstanbul \xdf ẞ \xad \xa0x \x00 \x7f\x85",
+             "a<b <|endoftext|> caf\xe9 café", "ΟΔΟΣ 你好 　 ﻿", "", " \n "]
+    tokenizer = packing.WordTokenizer(TOKENIZER)
+    for text in texts * 2:
+        expected = tokenizer.whole.encode(text, add_special_tokens=False).ids
+        assert memoryview(tokenizer.ids(text)).cast("I").tolist() == expected
