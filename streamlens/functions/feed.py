@@ -44,22 +44,21 @@ _CORRUPT = "_corrupt_line"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 # The line is parsed inside a wrapper object, so that text after the line's
 # own object breaks the wrapper instead of being ignored.
-_VARIANT_SCHEMA = (
-    "line struct<" + ", ".join(f"{name}: variant" for name, _ in FEED_FIELDS)
-    + f">, `~end` int, {_CORRUPT} string"
-)
+_ALL_FIELDS = tuple(name for name, _ in FEED_FIELDS)
 
 
-def feed_json(value: Column | str) -> Column:
+def feed_json(value: Column | str, fields: tuple[str, ...] = _ALL_FIELDS) -> Column:
     """The raw parse of a feed line: one ``VARIANT`` per key plus the
     corrupt-record text.  Materialise it in its own projection and pass it
     to :func:`feed_fields`, so each line is parsed once."""
+    schema = ("line struct<" + ", ".join(f"{name}: variant" for name in fields)
+              + f">, `~end` int, {_CORRUPT} string")
     line = F.col(value) if isinstance(value, str) else value
     wrapped = F.concat(F.lit('{"line":'), line, F.lit(',"~end":1}'))
-    return F.from_json(wrapped, _VARIANT_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(wrapped, schema, _JSON_OPTIONS)
 
 
-def feed_fields(raw: Column, value: Column | str) -> Column:
+def feed_fields(raw: Column, value: Column | str, fields: tuple[str, ...] = _ALL_FIELDS) -> Column:
     """Typed fields and validity flags from :func:`feed_json`'s output.
 
     The struct holds ``callsign, country, longitude, latitude, velocity,
@@ -70,7 +69,8 @@ def feed_fields(raw: Column, value: Column | str) -> Column:
       JSON type (that column is null);
     * ``malformed``: ``not is_object or bad_field``.
 
-    Lines that are not an object give all seven columns null.
+    Lines that are not an object give all seven columns null.  With fewer
+    ``fields``, only these are given and judged.
     """
     line = F.col(value) if isinstance(value, str) else value
     stripped = F.btrim(line, F.lit(JSON_SPACE))
@@ -86,6 +86,8 @@ def feed_fields(raw: Column, value: Column | str) -> Column:
     typed = []
     bad = []
     for name, kind in FEED_FIELDS:
+        if name not in fields:
+            continue
         v = raw.getField("line").getField(name)
         ok = _accepted(v, kind)
         value_ok = is_object & (v.isNull() | ok)

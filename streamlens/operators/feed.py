@@ -30,24 +30,36 @@ MESSAGE_COLUMNS = ["line_id", "sent_at", *FIELDS]
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per ``line_id`` (redelivered rows are identical copies)."""
+    """One row per ``line_id`` (redelivered rows are identical copies).
+
+    Grouping by the id alone also keeps filters on parsed fields behind this
+    step; ahead of it they would parse every line a second time.
+    """
     return feed.dropDuplicates(["line_id"])
 
 
 def parse_feed(feed: DataFrame, keep: tuple[str, ...] = ("line_id", "sent_at"),
-               value_col: str = "value") -> DataFrame:
+               value_col: str = "value", fields: tuple[str, ...] = tuple(FIELDS)) -> DataFrame:
     """``keep`` columns plus the seven typed fields and the flags
     ``is_object``, ``bad_field`` and ``malformed`` (see
     :func:`streamlens.functions.feed.parse_feed_line`)."""
-    raw = feed.select(*keep, F.col(value_col).alias("_line"), feed_json(value_col).alias("_raw"))
-    parsed = raw.select(*keep, feed_fields(F.col("_raw"), "_line").alias("_m"))
+    raw = feed.select(*keep, F.col(value_col).alias("_line"), feed_json(value_col, fields).alias("_raw"))
+    parsed = raw.select(*keep, feed_fields(F.col("_raw"), "_line", fields).alias("_m"))
     return parsed.select(*keep, "_m.*")
 
 
-def messages(feed: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Distinct feed lines parsed into typed messages."""
-    keep = ("line_id", "sent_at", "value") if keep_value else ("line_id", "sent_at")
-    return parse_feed(distinct_messages(feed), keep=keep)
+def messages(feed: DataFrame, *columns: str) -> DataFrame:
+    """Distinct feed lines as typed messages, with ``columns`` only if given.
+
+    Copies are dropped before parsing, so that each line is parsed once and
+    by as many tasks as the shuffle has partitions.
+    """
+    lines = distinct_messages(feed)
+    if not columns:
+        return parse_feed(lines)
+    # Whether a line is malformed depends on all of its fields.
+    fields = FIELDS if {"malformed", "bad_field"} & set(columns) else [c for c in columns if c in FIELDS]
+    return parse_feed(lines, fields=tuple(fields)).select("line_id", *columns)
 
 
 def ingest_view(msgs: DataFrame) -> DataFrame:
@@ -226,25 +238,27 @@ def great_circle_m(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Colum
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def position_jumps(msgs: DataFrame, max_speed_ms: float = 340.0,
+def position_jumps(msgs: DataFrame, max_speed_ms: float = 340.0, resent_within: int = 60,
                    segment_seconds: int = 600) -> DataFrame:
     """Consecutive positioned records of one flight whose implied ground
     speed exceeds ``max_speed_ms`` (a position that teleports).
 
     Uses well-formed messages with a usable callsign and finite coordinates.
-    The feed re-sends its snapshots, so an older position can arrive again
-    later; each distinct record content therefore counts once, at its first
-    sending (earliest ``sent_at``, then smallest ``line_id``).  Records are
-    ordered by that time; a move within the same instant counts as
+    The feed re-sends its snapshots, so an older position can arrive again a
+    little later; a record whose content was sent at most ``resent_within``
+    seconds before is such a copy and left out.  Records are ordered by
+    ``sent_at``, then ``line_id``; a move within the same instant counts as
     infinitely fast (``implied_speed_ms`` null).
     """
     ok = (~F.col("malformed") & usable_callsign("callsign")
           & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
           & ~F.isnan("latitude") & ~F.isnan("longitude"))
-    first = F.min_by(F.struct("sent_at", "line_id"), F.struct("sent_at", "line_id"))
-    f = (msgs.where(ok).groupBy(*FIELDS).agg(first.alias("_f"))
-         .select(F.col("_f.line_id").alias("line_id"), "callsign",
-                 F.col("_f.sent_at").alias("sent_at"), "latitude", "longitude"))
+    f = msgs.where(ok).select("line_id", "callsign", "sent_at", "latitude", "longitude",
+                              F.xxhash64(*FIELDS).alias("content"))
+    f = previous_in_key(f, ["callsign", "content"], "sent_at", ["line_id"], ["sent_at"],
+                        segment_seconds=segment_seconds)
+    gap = F.unix_micros("sent_at") - F.unix_micros("prev_sent_at")
+    f = f.where(gap.isNull() | (gap > resent_within * 1_000_000)).drop("content", "prev_sent_at")
     p = previous_in_key(f, "callsign", "sent_at", ["line_id"],
                         ["line_id", "sent_at", "latitude", "longitude"],
                         segment_seconds=segment_seconds)
@@ -355,7 +369,7 @@ def canonical_records(msgs: DataFrame) -> DataFrame:
 
 def distinct_values_with_count(feed: DataFrame) -> DataFrame:
     """``value, copies``: each distinct raw line and its distinct line ids."""
-    return (distinct_messages(feed).groupBy("value")
+    return (feed.select("line_id", "value").distinct().groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies")))
 
 

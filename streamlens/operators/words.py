@@ -15,8 +15,12 @@ from streamlens.operators.ranking import top_n
 
 
 def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per line id; redelivered copies are identical, any one serves."""
-    return lines.dropDuplicates([key])
+    """One row per line id; redelivered copies are identical, any one serves.
+
+    A stream remembers the ids only.  A table is aggregated by hash over whole
+    rows, which needs no sorting of texts.
+    """
+    return lines.dropDuplicates([key]) if lines.isStreaming else lines.distinct()
 
 
 def words(lines: DataFrame, *keep: str) -> DataFrame:
@@ -101,10 +105,8 @@ def first_seen_words(lines: DataFrame) -> DataFrame:
     """``word, first_line_id, first_stamped_at``: the first line (smallest
     line id) holding each token, with that line's stamp."""
     toks = words(lines, "line_id", "stamped_at")
-    first = F.min_by(F.struct("line_id", "stamped_at"), F.col("line_id"))
-    return (toks.groupBy("word").agg(first.alias("f"))
-            .select("word", F.col("f.line_id").alias("first_line_id"),
-                    F.col("f.stamped_at").alias("first_stamped_at")))
+    return toks.groupBy("word").agg(F.min("line_id").alias("first_line_id"),
+                                    F.min_by("stamped_at", "line_id").alias("first_stamped_at"))
 
 
 def top_words(counts: DataFrame, n: int = 20) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.operators import feed as ops
 from streamlens.operators import sketches
@@ -28,18 +29,19 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TABLE)
 
 
-def messages(spark: SparkSession, folder: str, keep_value: bool = False) -> DataFrame:
-    """Distinct feed lines parsed into typed messages (batch)."""
-    return ops.messages(feed(spark, folder), keep_value=keep_value)
+def messages(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Distinct feed lines as typed messages (batch), with ``columns`` only if given."""
+    return ops.messages(feed(spark, folder), *columns)
 
 
 def feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     return stream_table(spark, folder, TABLE, max_files)
 
 
-def _result_table(stream: DataFrame, name: str, spark: SparkSession) -> DataFrame:
+def _result_table(stream: DataFrame, name: str, spark: SparkSession,
+                  trigger: dict = runner.BOUNDED) -> DataFrame | StreamingQuery:
     run = run_folder(spark, name)
-    return runner.complete_result_table(stream, name, f"{run}/table", f"{run}/checkpoint")
+    return runner.complete_result_table(stream, name, f"{run}/table", f"{run}/checkpoint", trigger)
 
 
 def parse_cte(source: str) -> str:
@@ -92,24 +94,28 @@ PARSED_FEED_CTE = parse_cte("SELECT DISTINCT line_id, sent_at, value FROM flight
 
 # --- streaming jobs ---------------------------------------------------------
 
-def country_report(spark: SparkSession, folder: str) -> DataFrame:
+def country_report(spark: SparkSession, folder: str, trigger: dict = runner.BOUNDED,
+                   max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Messages per origin country, kept as the stream's complete result in
-    the named table ``country_report`` and served sorted by country."""
-    stream = ops.messages_by_country(ops.parse_feed(ops.distinct_messages(feed_stream(spark, folder))))
-    return ops.sort_by_country(_result_table(stream, "country_report", spark))
+    the named table ``country_report`` and served sorted by country.  With a
+    lasting ``trigger`` the running query is returned instead."""
+    stream = ops.messages_by_country(ops.parse_feed(ops.distinct_messages(feed_stream(spark, folder, max_files))))
+    result = _result_table(stream, "country_report", spark, trigger)
+    return result if isinstance(result, StreamingQuery) else ops.sort_by_country(result)
 
 
 COUNTRY_REPORT_SQL = f"WITH {PARSED_FEED_CTE} SELECT country, count(*) AS count FROM p GROUP BY country"
 
 
-def flights_by_country(spark: SparkSession, folder: str) -> DataFrame:
+def flights_by_country(spark: SparkSession, folder: str, trigger: dict = runner.BOUNDED,
+                       max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Distinct flights (usable callsigns) per origin country, kept as the
     stream's complete result in the named table ``flights_by_country``.
 
     Redelivered copies cannot change a distinct count, so the stream keeps
     state only for (country, callsign) pairs, not for every line id."""
-    stream = ops.flights_by_country(ops.parse_feed(feed_stream(spark, folder)))
-    return _result_table(stream, "flights_by_country", spark)
+    stream = ops.flights_by_country(ops.parse_feed(feed_stream(spark, folder, max_files)))
+    return _result_table(stream, "flights_by_country", spark, trigger)
 
 
 FLIGHTS_BY_COUNTRY_SQL = f"""WITH {PARSED_FEED_CTE}
@@ -271,7 +277,7 @@ FROM g WHERE prev <> on_ground
 
 def busiest_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Top 20 origin countries by messages, ranked."""
-    return ops.busiest_countries(ops.messages_by_country(messages(spark, folder)))
+    return ops.busiest_countries(ops.messages_by_country(messages(spark, folder, "country")))
 
 
 BUSIEST_COUNTRIES_SQL = f"""WITH {PARSED_FEED_CTE},
@@ -293,7 +299,8 @@ SELECT value, count(DISTINCT line_id) AS copies FROM flight_feed GROUP BY value
 
 def flights_by_country_window(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct flights per country in 10-second windows sliding by 5 seconds."""
-    return ops.flights_by_country_window(messages(spark, folder))
+    return ops.flights_by_country_window(
+        messages(spark, folder, "is_object", "callsign", "country", "sent_at"))
 
 
 _WINDOWS = "(epoch_us(sent_at) // 5000000 - r.k) * 5000000"
@@ -307,7 +314,7 @@ SELECT make_timestamptz(s) AS window_start, make_timestamptz(s + 10000000) AS wi
 
 def country_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per country in 10-second windows sliding by 5 seconds."""
-    return ops.country_window_counts(messages(spark, folder))
+    return ops.country_window_counts(messages(spark, folder, "sent_at", "country"))
 
 
 COUNTRY_WINDOW_COUNTS_SQL = f"""WITH {PARSED_FEED_CTE},
@@ -319,7 +326,7 @@ SELECT make_timestamptz(s) AS window_start, make_timestamptz(s + 10000000) AS wi
 
 def vertical_state_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per country and climb state."""
-    return ops.vertical_state_by_country(messages(spark, folder))
+    return ops.vertical_state_by_country(messages(spark, folder, "country", "vertical_rate"))
 
 
 VERTICAL_STATE_BY_COUNTRY_SQL = f"""WITH {PARSED_FEED_CTE}
@@ -357,7 +364,7 @@ WHERE is_object AND usable AND {_IN_RECT} GROUP BY country
 
 def flight_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and distinct flights per one-degree grid cell."""
-    return ops.grid_density(messages(spark, folder))
+    return ops.grid_density(messages(spark, folder, "is_object", "callsign", "latitude", "longitude"))
 
 
 FLIGHT_GRID_DENSITY_SQL = f"""WITH {PARSED_FEED_CTE}
@@ -371,7 +378,8 @@ GROUP BY 1, 2
 
 def flight_reappearances(spark: SparkSession, folder: str) -> DataFrame:
     """A callsign's first message and every message after 30 minutes of silence."""
-    return ops.flight_reappearances(messages(spark, folder))
+    return ops.flight_reappearances(
+        messages(spark, folder, "is_object", "callsign", "sent_at", "country"))
 
 
 FLIGHT_REAPPEARANCES_SQL = f"""WITH {PARSED_FEED_CTE},
@@ -385,7 +393,7 @@ WHERE prev IS NULL OR sent_at > prev + INTERVAL 30 MINUTE
 
 def transitions_by_country_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Take-offs and landings per origin country and UTC hour."""
-    msgs = messages(spark, folder)
+    msgs = messages(spark, folder, "malformed", "callsign", "sent_at", "on_ground", "country")
     return ops.transitions_by_country_hour(ops.ground_transitions(msgs))
 
 
@@ -403,7 +411,8 @@ FROM g WHERE prev <> on_ground GROUP BY 1, 2, 3
 def flight_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Per flight: messages, first/last sighting, distinct positions, top
     speed and distinct countries."""
-    return ops.flight_summaries(messages(spark, folder))
+    return ops.flight_summaries(messages(
+        spark, folder, "is_object", "callsign", "sent_at", "country", "longitude", "latitude", "velocity"))
 
 
 FLIGHT_SUMMARIES_SQL = f"""WITH {PARSED_FEED_CTE}
@@ -439,7 +448,8 @@ FROM p WHERE NOT malformed AND usable AND longitude IS NOT NULL AND latitude IS
 
 def flights_in_region(spark: SparkSession, folder: str) -> DataFrame:
     """Messages positioned inside the reference rectangle."""
-    return ops.in_region(messages(spark, folder))
+    return ops.in_region(messages(
+        spark, folder, "sent_at", "callsign", "country", "longitude", "latitude"))
 
 
 FLIGHTS_IN_REGION_SQL = f"""WITH {PARSED_FEED_CTE}
@@ -460,7 +470,7 @@ SELECT line_id, value FROM d ORDER BY md5('0:' || CAST(line_id AS VARCHAR)) LIMI
 
 def canonical_flight_records(spark: SparkSession, folder: str) -> DataFrame:
     """Messages deduplicated by content, with copies and first/last send time."""
-    return ops.canonical_records(messages(spark, folder))
+    return ops.canonical_records(messages(spark, folder, "malformed", "sent_at", *ops.FIELDS))
 
 
 CANONICAL_FLIGHT_RECORDS_SQL = f"""WITH {PARSED_FEED_CTE}
@@ -505,7 +515,8 @@ def feed_position_jumps(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct flights, messages and the share of re-sent ones per origin country and hour."""
-    return ops.hourly_traffic(messages(spark, folder, keep_value=True))
+    return ops.hourly_traffic(
+        ops.parse_feed(ops.distinct_messages(feed(spark, folder)), keep=("line_id", "sent_at", "value")))
 
 
 COUNTRY_HOURLY_TRAFFIC_SQL = f"""WITH {PARSED_FEED_CTE},
@@ -537,7 +548,7 @@ def approx_flights_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_velocity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and approximate median and 95th percentile of velocity per country."""
-    m = messages(spark, folder).where(F.col("velocity").isNotNull() & ~F.isnan("velocity"))
+    m = messages(spark, folder, "country", "velocity").where(F.col("velocity").isNotNull() & ~F.isnan("velocity"))
     q = sketches.approx_quantiles("velocity", [0.5, 0.95])
     return (m.groupBy("country").agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
             .select("country", "messages", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")))

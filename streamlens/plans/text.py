@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.functions.text import longer_than, split_words
 from streamlens.operators import sketches, words
@@ -27,19 +28,22 @@ def line_stream(spark: SparkSession, folder: str, max_files: int | None = None)
     return words.distinct_lines(stream_table(spark, folder, TABLE, max_files))
 
 
-def _result_table(stream: DataFrame, name: str, spark: SparkSession) -> DataFrame:
+def _result_table(stream: DataFrame, name: str, spark: SparkSession,
+                  trigger: dict = runner.BOUNDED) -> DataFrame | StreamingQuery:
     run = run_folder(spark, name)
-    return runner.complete_result_table(stream, name, f"{run}/table", f"{run}/checkpoint")
+    return runner.complete_result_table(stream, name, f"{run}/table", f"{run}/checkpoint", trigger)
 
 
 # --- streaming jobs ---------------------------------------------------------
 
-def frequent_prefixed_words(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_prefixed_words(spark: SparkSession, folder: str, trigger: dict = runner.BOUNDED,
+                            max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Flagship job: count the words of the text stream and keep the complete
     result of those starting with 'A' seen more than five times as the named
-    table ``frequent_prefixed_words``, replaced on every trigger."""
-    stream = words.frequent_prefixed_words(line_stream(spark, folder))
-    return _result_table(stream, "frequent_prefixed_words", spark)
+    table ``frequent_prefixed_words``, replaced on every trigger.  With a
+    lasting ``trigger`` the running query is returned instead."""
+    stream = words.frequent_prefixed_words(line_stream(spark, folder, max_files))
+    return _result_table(stream, "frequent_prefixed_words", spark, trigger)
 
 
 FREQUENT_PREFIXED_WORDS_SQL = """
@@ -50,9 +54,11 @@ WHERE starts_with(word, 'A') GROUP BY word HAVING count(*) > 5
 """
 
 
-def word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def word_counts(spark: SparkSession, folder: str, trigger: dict = runner.BOUNDED,
+                max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Running count of every token, kept as named table ``word_counts``."""
-    return _result_table(words.word_counts(line_stream(spark, folder)), "word_counts", spark)
+    stream = words.word_counts(line_stream(spark, folder, max_files))
+    return _result_table(stream, "word_counts", spark, trigger)
 
 
 WORD_COUNTS_SQL = """
@@ -228,7 +234,7 @@ SELECT line_id, CAST(generate_subscripts(string_split(value, ' '), 1) - 1 AS INT
 
 def first_seen_words(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct token with the first line (by line id) holding it."""
-    return words.first_seen_words(lines(spark, folder))
+    return words.first_seen_words(read_table(spark, folder, TABLE))
 
 
 FIRST_SEEN_WORDS_SQL = """
@@ -293,11 +299,11 @@ def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and estimated vocabulary size per UTC hour of stamp time."""
-    lns = lines(spark, folder).select(hour_of("stamped_at").alias("hour_start"), "value")
-    per_hour_lines = lns.groupBy("hour_start").agg(F.count(F.lit(1)).alias("lines"))
-    toks = lns.select("hour_start", F.explode(split_words("value")).alias("word"))
-    vocab = toks.groupBy("hour_start").agg(
-        sketches.approx_distinct("word").alias("distinct_words"))
-    return per_hour_lines.join(vocab, "hour_start", "left").select(
-        "hour_start", "lines", F.coalesce("distinct_words", F.lit(0)).cast("long")
-        .alias("distinct_words"))
+    toks = lines(spark, folder).select(
+        hour_of("stamped_at").alias("hour_start"),
+        F.posexplode_outer(split_words("value")).alias("position", "word"))
+    # Every line has one first token, so first tokens count the lines.
+    first = F.coalesce("position", F.lit(0)) == 0
+    return toks.groupBy("hour_start").agg(
+        F.count_if(first).alias("lines"),
+        sketches.approx_distinct("word").cast("long").alias("distinct_words"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.operators import progress as progress_ops
 from streamlens.operators.windows import window_counts
@@ -18,13 +19,14 @@ def ticks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TABLE)
 
 
-def tick_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+def tick_window_counts(spark: SparkSession, folder: str, trigger: dict = runner.BOUNDED,
+                       max_files: int | None = None) -> DataFrame | StreamingQuery:
     """Ticks per 10-second window sliding by 5 seconds and per tick value,
     kept as the stream's complete result in table ``tick_window_counts``."""
     run = run_folder(spark, "tick_window_counts")
-    stream = window_counts(stream_table(spark, folder, TABLE), "timestamp", ["value"])
+    stream = window_counts(stream_table(spark, folder, TABLE, max_files), "timestamp", ["value"])
     return runner.complete_result_table(stream, "tick_window_counts", f"{run}/table",
-                                        f"{run}/checkpoint")
+                                        f"{run}/checkpoint", trigger)
 
 
 _TICK_WINDOWS = "(epoch_us(timestamp) // 5000000 - r.k) * 5000000"

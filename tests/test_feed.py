@@ -188,10 +188,11 @@ def test_position_jumps_against_brute_force(spark):
                       & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                       & ~F.isnan("latitude") & ~F.isnan("longitude"))
            .select("line_id", *ops.FIELDS, "sent_at").toPandas())
-    # Each distinct record content counts once, at its first sending.
-    key = pdf[ops.FIELDS].astype(str).agg("|".join, axis=1)
-    pdf = (pdf.assign(_k=key).sort_values(["sent_at", "line_id"])
-           .drop_duplicates("_k", keep="first").drop(columns="_k"))
+    # A record sent again within a minute is a copy.
+    pdf["key"] = pdf[ops.FIELDS].astype(str).agg("|".join, axis=1)
+    pdf = pdf.sort_values(["sent_at", "line_id"])
+    since = pdf.sent_at - pdf.groupby("key").sent_at.shift(1)
+    pdf = pdf[~(since <= pd.Timedelta(seconds=60))].drop(columns="key")
     pdf = pdf.sort_values(["callsign", "sent_at", "line_id"])
     prev = pdf.groupby("callsign").shift(1)
     lat1, lon1 = np.radians(prev.latitude), np.radians(prev.longitude)
@@ -211,3 +212,10 @@ def test_position_jumps_resent_copy_is_not_a_jump(spark):
     got = ops.position_jumps(ops.messages(timed_feed(spark, items))).collect()
     assert [r.line_id for r in got] == [4]
     assert got[0].implied_speed_ms > 340
+
+
+def test_position_jumps_compare_an_aircraft_back_at_its_gate(spark):
+    items = [msg("FL1     ", 0), msg("FL1     ", 4000, longitude=3.0), msg("FL1     ", 86400),
+             msg("FL1     ", 86410, longitude=3.0)]
+    got = ops.position_jumps(ops.messages(timed_feed(spark, items))).collect()
+    assert [(r.line_id, r.previous_line_id) for r in got] == [(3, 2)]

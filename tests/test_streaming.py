@@ -268,3 +268,17 @@ def test_bounded_state_dedupe_drops_close_copies(spark, scratch):
     # The stored copies of a poll are close together, so the bounded form is exact here.
     assert out.count() == out.select("snapshot_time", "icao24").distinct().count()
     assert out.count() == states.select("snapshot_time", "icao24").distinct().count()
+
+
+def test_job_with_a_lasting_trigger_serves_its_table(spark):
+    from streamlens.plans import ticks
+
+    query = ticks.tick_window_counts(spark, data_dir("sf0.001"), trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        # Every tick lies in two sliding windows.
+        counted = spark.table("tick_window_counts").agg(F.sum("count")).first()[0]
+        assert counted == 2 * read_table(spark, data_dir("sf0.001"), "ticks").count()
+    finally:
+        query.stop()

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.text import is_blank, split_words, token_count
 from streamlens.operators import words
+from streamlens.plans import text
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -93,3 +95,8 @@ def test_word_window_counts_each_line_in_two_windows(spark):
     df = spark.createDataFrame(rows, "line_id bigint, stamped_at timestamp, value string")
     got = sorted((r.window_start, r["count"]) for r in words.word_window_counts(df).collect())
     assert got == [(dt.datetime(1970, 1, 1, 0, 0, 0), 2), (dt.datetime(1970, 1, 1, 0, 0, 5), 2)]
+
+
+def test_word_ranking_sorts_no_lines(spark):
+    plan = text.top_words(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
