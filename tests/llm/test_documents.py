@@ -175,6 +175,19 @@ def test_recurring_lines_go_and_copies_stay(spark, empty):
     assert line_templates.drop_recurring_lines(empty).collect() == []
 
 
+def test_every_line_of_a_fixed_block_goes(spark):
+    rng = random.Random(9)
+    # Made-up pages that end in the same three lines, and near copies of one page without them.
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(n))
+    footer = ["Contact the editors of this site", "All rights reserved by the owners", "Back to the first page"]
+    pages = [f"{prose(12)}\n{prose(15)}" for _ in range(12)]
+    base = "\n".join(prose(20) for _ in range(6))
+    copies = [f"{base}\n{prose(3)}" for _ in range(30)]
+    rows = list(enumerate(["\n".join([page, *footer]) for page in pages] + copies))
+    found = dict(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert [found[i] for i in range(len(rows))] == pages + copies
+
+
 def test_language_on_held_out_documents(spark, docs, empty):
     found = language_id.document_languages(spark, data_dir("sf0.01"))
     truth = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "lang")
