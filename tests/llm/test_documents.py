@@ -188,6 +188,16 @@ def test_every_line_of_a_fixed_block_goes(spark):
     assert [found[i] for i in range(len(rows))] == pages + copies
 
 
+def test_short_lines_recur_like_others(spark):
+    rng = random.Random(10)
+    # Made-up pages with a two-word and a one-word line among lines of their own.
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(n))
+    parts = [(prose(12), prose(2), prose(15)) for _ in range(12)]
+    rows = [(i, f"{a}\nRead more\n{b}\nShare\n{c}") for i, (a, b, c) in enumerate(parts)]
+    found = dict(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert [found[i] for i in range(len(rows))] == ["\n".join(x) for x in parts]
+
+
 def test_language_on_held_out_documents(spark, docs, empty):
     found = language_id.document_languages(spark, data_dir("sf0.01"))
     truth = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "lang")
