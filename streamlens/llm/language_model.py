@@ -3,8 +3,9 @@
 Word and word-pair counts of the learning texts are rounded down to powers of
 two.  For a count of 2**q the filter holds the n-gram together with each level
 0 to q, so probing level after level until one is missing gives the rounded
-count back.  The filter has a fixed largest size and is broadcast to the
-workers, which score whole texts without another shuffle.
+count back.  The filter grows with the n-grams and is cut into parts of bounded
+size.  Workers hold one part at a time while they score whole texts, without
+another shuffle.
 
 Word probabilities use absolute discounting: every known word gives up a part
 of a count, and what is given up is the probability of meeting a word outside
@@ -46,12 +47,11 @@ class Counts(NamedTuple):
 
 
 class Model(NamedTuple):
-    """What every worker holds."""
+    """What the workers score with; ``parts`` are the bits of the filter."""
 
     common: np.ndarray
     counts: np.ndarray
-    bits: np.ndarray
-    least: int
+    parts: list[Broadcast[np.ndarray]]
     tokens: int
     unknown: float
 
@@ -95,69 +95,75 @@ def _probes(grams: np.ndarray, level: int | np.ndarray, regions: int) -> tuple[n
     return ((item >> np.uint64(32)) * np.uint64(regions)) >> np.uint64(32), w.mixed(item + np.uint64(1))
 
 
-def build(counts: Counts, most_bytes: int = 1 << 26) -> Model:
-    """Fill the filter in the cluster and gather it, ``most_bytes`` at most.
+def _part_of(grams: np.ndarray, parts: int) -> np.ndarray:
+    """Part of the filter that holds all levels of an n-gram."""
+    return ((w.mixed(grams) >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
 
-    When a corpus has more n-grams than fit, the least frequent levels are
-    left out and count as unseen.
-    """
+
+def build(counts: Counts, part_bytes: int = 1 << 26) -> Model:
+    """Fill the filter in the cluster and send it out in parts of about ``part_bytes``."""
+    spark = counts.grams.sparkSession
     level = F.floor(F.log2("n")).cast("int")
-    sizes = {r["q"]: r["count"] for r in counts.grams.groupBy(level.alias("q")).count().collect()}
-    least = 0
-    items = lambda: sum(n * (q - least + 1) for q, n in sizes.items() if q >= least)
-    while items() * BITS_PER_ITEM > most_bytes * 8:
-        least += 1
-    regions = items() * BITS_PER_ITEM // REGION_BITS + 1
+    items = counts.grams.agg(F.coalesce(F.sum(level + 1), F.lit(0))).first()[0]
+    parts = items * BITS_PER_ITEM // (part_bytes * 8) + 1
+    regions = items * BITS_PER_ITEM // (parts * REGION_BITS) + 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            n = part.column("q").to_numpy() - least + 1
+            n = part.column("q").to_numpy() + 1
             grams = np.repeat(part.column("gram").to_numpy().view(np.uint64), n)
-            levels = np.arange(len(grams)) - np.repeat(np.cumsum(n) - n, n) + least
+            levels = np.arange(len(grams)) - np.repeat(np.cumsum(n) - n, n)
             region, probes = _probes(grams, levels, regions)
+            region += _part_of(grams, parts) * np.uint64(regions)
             yield pa.record_batch([pa.array(region.astype(np.int32)), pa.array(probes.view(np.int64))], ["region", "probes"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(regions * REGION_BITS // 8, np.uint8)
-        touched = np.zeros(regions, bool)
+        own = np.zeros(0, np.int64)
+        slots = np.full(parts * regions, -1, np.int32)
+        bits = np.zeros(0, np.uint8)
         for part in batches:
-            region = part.column("region").to_numpy().astype(np.int64)
+            region = part.column("region").to_numpy()
             probes = part.column("probes").to_numpy().view(np.uint64)
-            touched[region] = True
+            new = np.unique(region[slots[region] < 0])
+            if len(new):
+                slots[new] = len(own) + np.arange(len(new))
+                own = np.concatenate([own, new])
+                bits = np.concatenate([bits, np.zeros(len(new) * REGION_BITS // 8, np.uint8)])
             for i in range(4):
-                at = region * REGION_BITS + ((probes >> np.uint64(16 * i)) & np.uint64(0xFFFF)).astype(np.int64)
+                at = slots[region].astype(np.int64) * REGION_BITS + ((probes >> np.uint64(16 * i)) & np.uint64(0xFFFF)).astype(np.int64)
                 np.bitwise_or.at(bits, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
-        own = np.flatnonzero(touched)
         yield pa.record_batch([pa.array(own.astype(np.int32)),
-                               pa.array([x.tobytes() for x in bits.reshape(regions, -1)[own]], pa.binary())],
+                               pa.array([x.tobytes() for x in bits.reshape(len(own), REGION_BITS // 8)], pa.binary())],
                               ["region", "bits"])
 
-    placed = counts.grams.select("gram", level.alias("q")).where(F.col("q") >= least).mapInArrow(
-        place, "region int, probes bigint")
-    filled = placed.repartition("region").mapInArrow(fill, "region int, bits binary").toArrow()
-    bits = np.zeros((regions, REGION_BITS // 8), np.uint8)
-    for region, body in zip(filled.column("region").to_pylist(), filled.column("bits")):
-        bits[region] = np.frombuffer(body.as_buffer(), np.uint8)
+    placed = counts.grams.select("gram", level.alias("q")).mapInArrow(place, "region int, probes bigint")
+    filled = staged(placed.repartition("region").mapInArrow(fill, "region int, bits binary"), "filter-regions")
+    sent = []
+    for first in range(0, parts * regions, regions):
+        found = filled.where(F.col("region").between(first, first + regions - 1)).toArrow()
+        bits = np.zeros((regions, REGION_BITS // 8), np.uint8)
+        for region, body in zip(found.column("region").to_pylist(), found.column("bits")):
+            bits[region - first] = np.frombuffer(body.as_buffer(), np.uint8)
+        sent.append(spark.sparkContext.broadcast(bits.ravel()))
 
     top = counts.words.orderBy(F.desc("n"), "gram").limit(COMMON_WORDS).toArrow()
     common, n = top.column("gram").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(common)
-    kept = counts.words.where(level >= least).agg(F.coalesce(F.sum(F.col("n") - DISCOUNT), F.lit(0.0))).first()[0]
-    unknown = 1 - kept / counts.tokens if counts.tokens else 1.0
-    return Model(common[order], n[order], bits.ravel(), least, counts.tokens, unknown)
+    unknown = DISCOUNT * counts.vocabulary / counts.tokens if counts.tokens else 1.0
+    return Model(common[order], n[order], sent, counts.tokens, unknown)
 
 
-def _rounded(model: Model, grams: np.ndarray) -> np.ndarray:
-    """Counts of n-grams as the filter has them: a power of two, or 0."""
-    regions = len(model.bits) * 8 // REGION_BITS
+def _levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Counts of n-grams as one part of the filter has them: a power of two, or 0."""
+    regions = len(bits) * 8 // REGION_BITS
     out = np.zeros(len(grams))
     alive = np.arange(len(grams))
-    for level in range(model.least, 64):
+    for level in range(64):
         region, probes = _probes(grams[alive], level, regions)
         hit = np.ones(len(alive), bool)
         for i in range(4):
             at = region * np.uint64(REGION_BITS) + ((probes >> np.uint64(16 * i)) & np.uint64(0xFFFF))
-            hit &= (model.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+            hit &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
         alive = alive[hit]
         if not len(alive):
             break
@@ -165,7 +171,24 @@ def _rounded(model: Model, grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def _score(model: Model, tokens: w.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _rounded(parts: list[Broadcast[np.ndarray]], grams: np.ndarray) -> np.ndarray:
+    """Rounded counts of n-grams, looked up in one part of the filter after the other."""
+    if len(parts) == 1:
+        return _levels(parts[0].value, grams)
+    out = np.zeros(len(grams))
+    of = _part_of(grams, len(parts))
+    order = np.argsort(of, kind="stable")
+    cuts = np.searchsorted(of[order], np.arange(len(parts) + 1, dtype=np.uint64))
+    for part, first, last in zip(parts, cuts, cuts[1:]):
+        own = order[first:last]
+        if len(own):
+            out[own] = _levels(part.value, grams[own])
+            # A broadcast keeps its value once read; all parts together may not fit.
+            vars(part).pop("_value", None)
+    return out
+
+
+def _score(model: Model, parts: list[Broadcast[np.ndarray]], tokens: w.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log10 probability and exact count of each token (0 where not common), and which are common."""
     distinct, where = np.unique(tokens.values, return_inverse=True)
     exact = np.zeros(len(distinct), np.int64)
@@ -174,13 +197,14 @@ def _score(model: Model, tokens: w.Words) -> tuple[np.ndarray, np.ndarray, np.nd
         exact = np.where(model.common[at] == distinct, model.counts[at], 0)
     seen = exact.astype(float)
     rare = np.flatnonzero(exact == 0)
-    seen[rare] = _rounded(model, distinct[rare])
+    pairs, at = _pairs(tokens)
+    counts = _rounded(parts, np.concatenate([distinct[rare], pairs]))
+    seen[rare] = counts[:len(rare)]
     # A rounded count may stand for almost twice as many occurrences as a history.
     history = np.where(exact > 0, seen, np.maximum(2 * seen - 1, 1))
     total = max(model.tokens, 1)
     chance = np.where(seen > 0, (seen - DISCOUNT) / total, model.unknown)[where]
-    pairs, at = _pairs(tokens)
-    follows = _rounded(model, pairs) / history[where][at - 1]
+    follows = counts[len(rare):] / history[where][at - 1]
     chance[at] = (1 - PAIR_WEIGHT) * chance[at] + PAIR_WEIGHT * np.minimum(follows, 1)
     return np.log10(np.maximum(chance, 1e-300)), exact[where], (exact > 0)[where]
 
@@ -194,12 +218,15 @@ def score_texts(docs: DataFrame, counts: Counts, model: Model) -> DataFrame:
     both scores.  Exact counts of rare words come from a join with all counts.
     """
     spark = docs.sparkSession
-    shared: Broadcast[Model] = spark.sparkContext.broadcast(model)
+    parts = model.parts
+    shared: Broadcast[Model] = spark.sparkContext.broadcast(model._replace(parts=[]))
+    # Every slice reads all parts, so more parts call for longer slices.
+    limit = w.SLICE_BYTES * min(len(parts), 8)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in w.slices(batches):
+        for part in w.slices(batches, limit=limit):
             tokens = _tokens(part.column("text"))
-            logs, exact, common = _score(shared.value, tokens)
+            logs, exact, common = _score(shared.value, parts, tokens)
             sums = lambda x: np.add.reduceat(x, tokens.splits[:-1])
             rare = np.concatenate([[0], np.cumsum(~common)])[tokens.splits]
             yield pa.record_batch(

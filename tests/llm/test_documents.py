@@ -124,6 +124,21 @@ def test_language_model_baseline_is_exact(docs, rows, empty, monkeypatch):
     assert language_model.score_texts(docs, nothing, language_model.build(nothing)).count() == len(rows)
 
 
+def test_language_model_filter_grows_with_the_pairs(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id bigint, text string")
+    counts = language_model.count(docs)
+    scores = []
+    for size in (1 << 26, 1 << 13):
+        model = language_model.build(counts, size)
+        scores.append({r["doc_id"]: r["score"] for r in language_model.score_texts(docs, counts, model).collect()})
+    # Both filters know every pair; they differ in rare false hits only.
+    assert len(model.parts) > 3
+    assert scores[1] == pytest.approx(scores[0], rel=0.01)
+
+
 def test_packing_loses_no_token(docs, rows, empty):
     tokenizer = packing.WordTokenizer(TOKENIZER).whole
     ids = {d: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for d, t, *_ in rows}
