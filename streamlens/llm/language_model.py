@@ -38,7 +38,7 @@ PAIR_WEIGHT = 0.2
 
 
 class Counts(NamedTuple):
-    """What learning gathers: word counts, kept n-grams, and the totals."""
+    """What learning gathers: word counts, all n-grams, and the totals."""
 
     words: DataFrame
     grams: DataFrame
@@ -71,8 +71,8 @@ def _pairs(tokens: w.Words) -> tuple[np.ndarray, np.ndarray]:
     return w.windows(tokens.values, at - 1, 2), at
 
 
-def count(docs: DataFrame, least_pairs: int = 2) -> Counts:
-    """Count all words of ``text`` and keep the pairs seen ``least_pairs`` times or more."""
+def count(docs: DataFrame) -> Counts:
+    """Count all words and word pairs of ``text``."""
 
     def counter(pairs: bool):
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,7 @@ def count(docs: DataFrame, least_pairs: int = 2) -> Counts:
 
     words = staged(counter(False), "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    pairs = staged(counter(True).where(F.col("n") >= least_pairs), "pair-counts")
+    pairs = staged(counter(True), "pair-counts")
     return Counts(words, words.union(pairs), *total)
 
 

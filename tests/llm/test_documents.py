@@ -139,6 +139,19 @@ def test_language_model_filter_grows_with_the_pairs(spark):
     assert scores[1] == pytest.approx(scores[0], rel=0.01)
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)]
+    rng.shuffle(words)
+    learned = " ".join(words)
+    rng.shuffle(words)
+    docs = spark.createDataFrame([(1, learned), (2, " ".join(words))], "doc_id bigint, text string")
+    counts = language_model.count(docs.where("doc_id = 1"))
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, counts, language_model.build(counts)).collect()}
+    # The same words in the learned order are far likelier than in another one.
+    assert score[1] > score[2] + 100
+
+
 def test_packing_loses_no_token(docs, rows, empty):
     tokenizer = packing.WordTokenizer(TOKENIZER).whole
     ids = {d: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for d, t, *_ in rows}
