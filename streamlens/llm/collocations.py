@@ -28,7 +28,7 @@ from streamlens.llm import words as w
 from streamlens.llm.staging import staged
 from streamlens.sources.tables import read_table
 
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 # Text whose hashed phrases one task counts at once.
 BUCKET_BYTES = 1 << 24
 # Bits per frequent phrase, and the most bits that are sent to workers (64 MB).
