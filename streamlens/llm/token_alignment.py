@@ -15,6 +15,8 @@ aligned once.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -33,7 +35,9 @@ from streamlens.llm import words as w
 from streamlens.llm.staging import staged
 from streamlens.sources.tables import read_table
 
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
+# Cuts that are tokenised together at most.
+JOINED_CUTS = 1000
 # Id pairs whose counts are sent to workers at once (32 MB).
 SENT_PAIRS = 1 << 21
 
@@ -51,42 +55,56 @@ class Alignment(NamedTuple):
     ``links_a`` and ``links_b`` the indexes of tokens that share bytes.
     """
 
-    groups_a: list[int]
-    groups_b: list[int]
-    links_a: list[int]
-    links_b: list[int]
+    groups_a: np.ndarray
+    groups_b: np.ndarray
+    links_a: np.ndarray
+    links_b: np.ndarray
 
 
 def align(ends_a: list[int], ends_b: list[int]) -> Alignment:
     """Align tokens by their ascending end positions; both lists end at the same one."""
-    out = Alignment([], [], [], [])
     i = j = 0
-    while i < len(ends_a) and j < len(ends_b):
+    runs: list[tuple[int, int, int]] = []
+    walked_a: list[int] = []
+    walked_b: list[int] = []
+    while i < len(ends_a):
         # Along the diagonal: probe twice as far while the ends agree, then half as far.
         run, step, growing = 0, 1, True
         while step:
-            near = ends_a[i + run:i + run + step]
-            agree = len(near) == step and near == ends_b[j + run:j + run + step]
-            run += step if agree else 0
-            growing = growing and agree
+            at, over = i + run, j + run
+            # A stretch can only agree if its last ends do.
+            agree = (at + step <= len(ends_a) and over + step <= len(ends_b) and ends_a[at + step - 1] == ends_b[over + step - 1]
+                     and (step == 1 or ends_a[at:at + step] == ends_b[over:over + step]))
+            if agree:
+                run += step
+            else:
+                growing = False
             step = step * 2 if growing else step // 2
         if run:
-            out.groups_a.extend(range(i + 1, i + run + 1))
-            out.groups_b.extend(range(j + 1, j + run + 1))
-            out.links_a.extend(range(i, i + run))
-            out.links_b.extend(range(j, j + run))
+            runs.append((i, j, run))
             i, j = i + run, j + run
-            continue
-        while True:
-            out.links_a.append(i)
-            out.links_b.append(j)
+        if i < len(ends_a):
             a, b = ends_a[i], ends_b[j]
-            i, j = i + (a <= b), j + (b <= a)
-            if a == b:
-                break
-        out.groups_a.append(i)
-        out.groups_b.append(j)
-    return out
+            while a != b:
+                walked_a.append(i)
+                walked_b.append(j)
+                if a < b:
+                    i += 1
+                    a = ends_a[i]
+                else:
+                    j += 1
+                    b = ends_b[j]
+            walked_a.append(i)
+            walked_b.append(j)
+            i, j = i + 1, j + 1
+    first_a, first_b, length = np.array(runs, np.int64).reshape(-1, 3).T
+    along = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    links_a = np.concatenate([np.repeat(first_a, length) + along, np.array(walked_a, np.int64)])
+    links_b = np.concatenate([np.repeat(first_b, length) + along, np.array(walked_b, np.int64)])
+    order = np.argsort(links_a + links_b)
+    links_a, links_b = links_a[order], links_b[order]
+    ends = np.array(ends_a, np.int64)[links_a] == np.array(ends_b, np.int64)[links_b]
+    return Alignment(links_a[ends] + 1, links_b[ends] + 1, links_a, links_b)
 
 
 class Tokenizers:
@@ -105,6 +123,10 @@ class Tokenizers:
         for token, i in vocabulary.items():
             self.bytes_a[i] = bytes(byte_of[c] for c in token) if set(token) <= set(byte_of) else token.encode()
         self.bytes_b = [self._piece(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
+        self.tables = [pa.array(x, pa.large_binary()) for x in (self.bytes_a, self.bytes_b)]
+        # Every id as text with what may follow it in a written group.
+        ids = [(len(self.bytes_a), ",|"), (len(self.bytes_b), ",;")]
+        self.written = pa.array([f"{i}{sign}" for size, signs in ids for sign in signs for i in range(size)], pa.large_string())
 
     @staticmethod
     def _piece(piece: str) -> bytes:
@@ -115,7 +137,7 @@ class Tokenizers:
 class Cuts(NamedTuple):
     """Cuts of a slice's texts: row i owns ``codes[splits[i]:splits[i + 1]]``, places in ``distinct``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     splits: np.ndarray
 
@@ -134,45 +156,91 @@ def cut_texts(column: pa.Array) -> Cuts:
     bounds = np.append(starts, len(data)).astype(np.int64)
     pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
     coded = pieces.dictionary_encode()
-    return Cuts(coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.searchsorted(starts, offsets))
+    return Cuts(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, offsets))
+
+
+@functools.lru_cache(maxsize=1)
+def _tokenizers(path_a: str, path_b: str) -> Tokenizers:
+    """The tokenizers of a worker process, loaded once."""
+    return Tokenizers(path_a, path_b)
 
 
 class Aligned(NamedTuple):
-    """Alignment of each distinct cut: sizes, id pairs of its links, groups as text."""
+    """Alignment of each distinct cut: sizes, id pairs of its links, its groups as text.
+
+    ``readable`` says whether the tokens of both sides give the cut's bytes back.
+    """
 
     sizes: np.ndarray
     pairs: np.ndarray
-    groups: list[str]
+    groups: list[bytes]
     readable: np.ndarray
 
 
-def align_cuts(distinct: list[str], both: Tokenizers) -> Aligned:
-    """Tokenise and align each cut; ``readable`` says whether its tokens give its bytes back."""
-    ids_a = [x.ids for x in both.a.encode_batch_fast(distinct, add_special_tokens=False)]
-    ids_b = both.b.encode([x[1:] for x in distinct], num_threads=1)
+def _body(strings: pa.Array) -> tuple[np.ndarray, bytes]:
+    """Offsets and bytes of an array of large strings that starts at its buffers' start."""
+    offsets = np.frombuffer(strings.buffers()[1], np.int64)[:len(strings) + 1]
+    body = strings.buffers()[2]
+    return offsets, body.to_pybytes()[:offsets[-1]] if body else b""
+
+
+def _tokens(distinct: pa.Array, starts: np.ndarray, both: Tokenizers) -> list[list[list[int]]]:
+    """Ids on both sides for stretches of cuts, each from one start to the next."""
+    offsets = np.frombuffer(distinct.buffers()[1], np.int64)[np.append(starts, len(distinct))]
+    texts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), distinct.buffers()[2]).to_pylist()
+    return [[x.ids for x in both.a.encode_batch_fast(texts, add_special_tokens=False)],
+            both.b.encode([x[1:] for x in texts], num_threads=1)]
+
+
+def align_cuts(distinct: pa.Array, both: Tokenizers) -> Aligned:
+    """Tokenise and align each cut.
+
+    Cuts that end in a visible sign go to the tokenizers together with the next
+    ones, as they would stand in a text.  If the tokens do not give all bytes
+    back, every cut is tokenised by itself to find those that are altered.
+    """
     readable = np.ones(len(distinct), bool)
-    for i, (cut, a, b) in enumerate(zip(distinct, ids_a, ids_b)):
-        body = cut.encode()
-        if b"".join([both.bytes_a[x] for x in a]) != body or b"".join([both.bytes_b[x] for x in b]) != body:
-            readable[i], ids_a[i], ids_b[i] = False, [], []
-    sizes_a, sizes_b = (np.array([len(x) for x in ids], np.int64) for ids in (ids_a, ids_b))
-    flat_a, flat_b = ([x for own in ids for x in own] for ids in (ids_a, ids_b))
-    ends = lambda flat, known: np.cumsum([len(known[x]) for x in flat], dtype=np.int64).tolist()
-    found = align(ends(flat_a, both.bytes_a), ends(flat_b, both.bytes_b))
-
-    names_a, names_b = ([str(x) for x in flat] for flat in (flat_a, flat_b))
-    groups = []
-    i = j = 0
-    for a, b in zip(found.groups_a, found.groups_b):
-        groups.append(f"{names_a[i]}|{names_b[j]}" if a - i == b - j == 1 else f"{','.join(names_a[i:a])}|{','.join(names_b[j:b])}")
-        i, j = a, b
-    cuts_a = np.append(0, np.cumsum(sizes_a))
-    group_cuts = np.searchsorted(found.groups_a, cuts_a, "right")
-    link_cuts = np.searchsorted(found.links_a, cuts_a)
-    pairs = np.array(flat_a, np.int64)[found.links_a] * len(both.bytes_b) + np.array(flat_b, np.int64)[found.links_b]
-    sizes = np.stack([sizes_a, sizes_b, np.diff(group_cuts), np.diff(link_cuts)])
-    bounds = group_cuts.tolist()
-    return Aligned(sizes, pairs, [";".join(groups[a:b]) for a, b in zip(bounds, bounds[1:])], readable)
+    offsets, body = _body(distinct)
+    visible = pa.compute.match_substring_regex(distinct, "[!-~\u00c0-\u00ff]$").to_numpy(False)
+    alone = np.append(True, ~visible)[:len(distinct)] | (np.arange(len(distinct)) % JOINED_CUTS == 0)
+
+    def flat(sides: list[list[list[int]]]) -> list[np.ndarray]:
+        return [np.fromiter(itertools.chain.from_iterable(ids), np.int64) for ids in sides]
+
+    def places(flats: list[np.ndarray]) -> list[np.ndarray] | None:
+        """Ends of all tokens on both sides, or None if they alter the texts."""
+        found = [_body(table.take(pa.array(ids))) for table, ids in zip(both.tables, flats)]
+        fits = all(own == body and np.isin(offsets, positions).all() for positions, own in found)
+        return [positions[1:] for positions, _ in found] if fits else None
+
+    flats = flat(_tokens(distinct, np.flatnonzero(alone), both))
+    ends = places(flats)
+    if ends is None:
+        sides = _tokens(distinct, np.arange(len(distinct)), both)
+        texts = distinct.to_pylist()
+        for i, text in enumerate(texts):
+            readable[i] = all(b"".join([known[x] for x in ids[i]]) == text.encode()
+                              for ids, known in zip(sides, (both.bytes_a, both.bytes_b)))
+        offsets, body = _body(pa.array([x if ok else "" for x, ok in zip(texts, readable)], pa.large_string()))
+        flats = flat([[x for x, ok in zip(ids, readable) if ok] for ids in sides])
+        ends = places(flats)
+    cuts = [np.searchsorted(x, offsets, "right") for x in ends]
+    found = align(*(x.tolist() for x in ends))
+
+    group_a, group_b = (np.searchsorted(x, np.arange(len(flat)), "right") for x, flat in zip((found.groups_a, found.groups_b), flats))
+    last_a, last_b = (np.isin(np.arange(1, len(flat) + 1), x) for x, flat in zip((found.groups_a, found.groups_b), flats))
+    size_a, size_b = len(both.bytes_a), len(both.bytes_b)
+    order = np.empty(len(flats[0]) + len(flats[1]), np.int64)
+    # In writing, a group's first side stands before its second one.
+    order[np.arange(len(flats[0])) + np.append(0, found.groups_b)[group_a]] = flats[0] + last_a * size_a
+    order[np.arange(len(flats[1])) + found.groups_a[group_b]] = flats[1] + last_b * size_b + 2 * size_a
+    places, written = _body(both.written.take(pa.array(order)))
+    bounds = places[cuts[0] + cuts[1]].tolist()
+
+    links = np.searchsorted(found.links_a, cuts[0])
+    pairs = flats[0][found.links_a] * size_b + flats[1][found.links_b]
+    sizes = np.stack([np.diff(x) for x in (*cuts, np.searchsorted(found.groups_a, cuts[0], "right"), links)])
+    return Aligned(sizes, pairs, [written[a:b] for a, b in zip(bounds, bounds[1:])], readable)
 
 
 def _aligned_texts(docs: DataFrame, path_a: str, path_b: str, with_groups: bool) -> DataFrame:
@@ -184,7 +252,7 @@ def _aligned_texts(docs: DataFrame, path_a: str, path_b: str, with_groups: bool)
     kinds = pa.schema(list(zip(names, [pa.int64()] * 6 + [pa.string()] * 2 + [numbers, pa.list_(pa.int32()), numbers, numbers])))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = Tokenizers(path_a, path_b)
+        both = _tokenizers(path_a, path_b)
         for part in w.slices(batches, limit=SLICE_BYTES):
             n = part.num_rows
             cuts = cut_texts(part.column("text"))
@@ -196,7 +264,7 @@ def _aligned_texts(docs: DataFrame, path_a: str, path_b: str, with_groups: bool)
             splits = np.searchsorted(rows, np.arange(n + 1)).tolist()
             sizes = [np.bincount(rows, x[codes], n).astype(np.int64) for x in found.sizes]
             own = codes.tolist()
-            groups = [";".join([found.groups[c] for c in own[a:b]]) for a, b in zip(splits, splits[1:])]
+            groups = [b"".join([found.groups[c] for c in own[a:b]])[:-1] for a, b in zip(splits, splits[1:])]
 
             # All links of all texts, as places in the list of the slice's distinct pairs.
             distinct, pair = np.unique(found.pairs, return_inverse=True)
@@ -210,8 +278,8 @@ def _aligned_texts(docs: DataFrame, path_a: str, path_b: str, with_groups: bool)
             texts = np.bincount(which, minlength=len(distinct))
             yield pa.record_batch(
                 [part.column("row"), part.column("doc_id"), *(pa.array(x) for x in sizes),
-                 pa.array([sha256(x.encode()).hexdigest() if x else "" for x in groups]),
-                 pa.array(groups) if with_groups else pa.nulls(n, pa.string()),
+                 pa.array([sha256(x).hexdigest() if x else "" for x in groups]),
+                 pa.array(groups, pa.string()) if with_groups else pa.nulls(n, pa.string()),
                  pa.ListArray.from_arrays(lists, pa.array(distinct[which])),
                  pa.ListArray.from_arrays(lists, pa.array(times.astype(np.int32))),
                  pa.nulls(n, numbers), pa.nulls(n, numbers)], names)
