@@ -35,6 +35,9 @@ BUCKET_BYTES = 1 << 24
 BITS_PER_PHRASE = 16
 MOST_BITS = 1 << 29
 
+# Shares in which a language's phrases are ranked before they meet.
+RANKED_SHARES = 16
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # Lower case; signs that end a piece become line breaks.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -217,8 +220,10 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, covered_per
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     kept = (scored.join(longer, ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * covered_percent)))
-    order = F.expr("row_number() over (partition by lang order by cut.score desc, a desc, phrase)")
-    ranked = kept.withColumn("rank", order).where(F.col("rank") <= first)
+    # The best of each share of a language's phrases come first, so no task ranks all of them.
+    place = "row_number() over (partition by lang{} order by cut.score desc, a desc, phrase)"
+    leading = kept.withColumn("rank", F.expr(place.format(f", pmod(hash(phrase), {RANKED_SHARES})"))).where(F.col("rank") <= first)
+    ranked = leading.withColumn("rank", F.expr(place.format(""))).where(F.col("rank") <= first)
     totals = counts.where("size(words) = 0").select("lang", F.col("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
