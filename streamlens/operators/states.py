@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.feed import encode_record, in_rectangle, usable_callsign, vertical_state
 from streamlens.operators.feed import transition_label
 from streamlens.operators.ordering import last_by, previous_in_key
+from streamlens.operators.windows import hour_of
 
 STATE_KEY = ["snapshot_time", "icao24"]
 CURRENT_STATE_COLUMNS = ["icao24", "snapshot_time", "callsign", "origin_country", "longitude",
@@ -117,5 +118,5 @@ def feed_agreement(msgs: DataFrame, states: DataFrame, poll_seconds: int = 10) -
     kind = (F.when(F.col("matched").isNull(), "unmatched").when(F.col("same"), "agreeing")
             .when(F.col("first") < F.col("poll"), "stale").otherwise("disagreeing"))
     total = lambda name: F.sum(F.when(F.col("kind") == name, F.col("n")).otherwise(0)).alias(name)
-    return (found.withColumn("kind", kind).groupBy(F.date_trunc("hour", "poll").alias("hour"))
+    return (found.withColumn("kind", kind).groupBy(hour_of("poll").alias("hour"))
             .agg(F.sum("n").alias("messages"), *map(total, ["agreeing", "stale", "disagreeing", "unmatched"])))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlens.operators import encounters, runs
 from streamlens.operators import states as ops
 from streamlens.operators.feed import messages
 from streamlens.plans.feed import parse_cte
@@ -146,3 +147,47 @@ SELECT date_trunc('hour', poll) AS hour, count(*) AS messages, count(*) FILTER (
        count(*) FILTER (kind = 'unmatched') AS unmatched
 FROM c GROUP BY 1
 """
+
+
+def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of airborne aircraft closer than 5 nautical miles, and how often
+    they also lacked 1,000 feet of vertical separation."""
+    return encounters.close_encounters(ops.dedupe_states(states(spark, folder)))
+
+
+_KM_SQL = """2 * 6371.0 * asin(sqrt(power(sin(radians({b}latitude - {a}latitude) / 2), 2)
+  + cos(radians({a}latitude)) * cos(radians({b}latitude)) * power(sin(radians({b}longitude - {a}longitude) / 2), 2)))"""
+
+CLOSE_ENCOUNTERS_SQL = f"""
+WITH s AS (SELECT DISTINCT snapshot_time, icao24, latitude, longitude, baro_altitude FROM state_vectors
+           WHERE NOT on_ground AND latitude IS NOT NULL AND longitude IS NOT NULL),
+p AS (SELECT a.icao24 AS a, b.icao24 AS b, a.snapshot_time AS t, {_KM_SQL.format(a="a.", b="b.")} AS km,
+             abs(a.baro_altitude - b.baro_altitude) < 304.8 AS conflict
+      FROM s a JOIN s b ON a.snapshot_time = b.snapshot_time AND a.icao24 < b.icao24)
+SELECT a AS icao24_a, b AS icao24_b, min(t) AS first_close, max(t) AS last_close, count(*) AS polls,
+       min(km) AS min_distance_km, count(*) FILTER (WHERE conflict) AS conflicts
+FROM p WHERE km < 9.26 GROUP BY a, b
+"""
+
+
+def tracked_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each aircraft's flights with take-off, landing, distance and top altitude."""
+    return runs.tracked_flights(ops.dedupe_states(states(spark, folder)))
+
+
+TRACKED_FLIGHTS_SQL = f"""
+WITH s AS (SELECT DISTINCT snapshot_time AS t, icao24, on_ground, callsign, latitude, longitude, baro_altitude FROM state_vectors),
+n AS (SELECT *, lag(on_ground) OVER w AS before, lag(t) OVER w AS t0, lead(on_ground) OVER w AS after, lead(t) OVER w AS t1
+      FROM s WINDOW w AS (PARTITION BY icao24 ORDER BY t)),
+f AS (SELECT *, sum(CASE WHEN NOT before AND t - t0 <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+                OVER (PARTITION BY icao24 ORDER BY t) AS flight FROM n WHERE NOT on_ground),
+d AS (SELECT icao24, flight, sum({_KM_SQL.format(a="p.", b="")}) AS km
+      FROM (SELECT *, lag(struct_pack(latitude, longitude)) OVER (PARTITION BY icao24, flight ORDER BY t) AS p
+            FROM f WHERE latitude IS NOT NULL AND longitude IS NOT NULL) GROUP BY ALL)
+SELECT icao24, min(t) AS started, max(t) AS ended, count(*) AS states,
+       coalesce(bool_or(before AND t - t0 <= INTERVAL 30 MINUTE), false) AS took_off,
+       coalesce(bool_or(after AND t1 - t <= INTERVAL 30 MINUTE), false) AS landed,
+       arg_max(callsign, t) FILTER (WHERE trim(callsign) <> '') AS callsign,
+       coalesce(any_value(km), 0) AS distance_km, max(baro_altitude) AS max_altitude
+FROM f LEFT JOIN d USING (icao24, flight) GROUP BY icao24, flight
+"""

@@ -29,7 +29,8 @@ def test_every_sql_has_a_job():
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, module, job, sql, dataset):
     folder = data_dir(dataset)
-    assert_same(getattr(module, job)(spark, folder), duck(folder, sql))
+    # Distances depend on the last digits of each engine's sines.
+    assert_same(getattr(module, job)(spark, folder), duck(folder, sql), approx_floats=job in ("close_encounters", "tracked_flights"))
 
 
 @pytest.mark.parametrize("job", ["progress_watermark_lag", "progress_metrics",
