@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.operators.ordering import last_by
+
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -85,3 +87,24 @@ def tracked_flights(states: DataFrame, gap_seconds: int = 1800, segment_seconds:
         F.max(F.col("from_other").isNotNull()).alias("took_off"), F.max(F.col("to_other").isNotNull()).alias("landed"),
         F.max_by("callsign", F.when(F.col("callsign").isNotNull(), F.col("first_at"))).alias("callsign"),
         F.sum("distance").alias("distance_km"), F.max("max_altitude").alias("max_altitude")).drop("run")
+
+
+def visits(reports: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits to a region, open ones included, from partial runs per hour.
+
+    ``reports`` has ``icao24, hour, seen, parts``; of each aircraft and hour
+    the report that has seen the most messages counts.  Returns ``partition,
+    offset`` of the first message, ``icao24, entered_at, last_inside,
+    left_at`` (null while the visit is open or when contact was lost) and
+    ``messages``.
+    """
+    latest = last_by(reports, ["icao24", "hour"], ["seen"], ["parts"])
+    parts = latest.select("icao24", F.explode("parts").alias("part")).select("icao24", "part.*")
+    for column in ("first_at", "last_at"):
+        parts = parts.withColumn(column, F.timestamp_micros(column))
+    order = ["first_at", "partition", "offset"]
+    found = join_parts(parts, "icao24", "inside", gap_seconds, order).where("inside")
+    return found.groupBy("icao24", "run").agg(
+        F.min(F.struct(*order)).alias("first"), F.max("last_at").alias("last_inside"), F.max("to_other").alias("left_at"),
+        F.sum("messages").alias("messages")).select(
+        "first.partition", "first.offset", "icao24", F.col("first.first_at").alias("entered_at"), "last_inside", "left_at", "messages")

@@ -10,7 +10,7 @@ from streamlens.operators import feed as ops
 from streamlens.operators import sketches
 from streamlens.session import run_folder
 from streamlens.sources.tables import read_table, stream_table
-from streamlens.streaming import runner
+from streamlens.streaming import runner, timelines
 from streamlens.streaming.versioned import BatchOutputs
 
 TABLE = "flight_feed"
@@ -246,21 +246,21 @@ FROM p WHERE is_object AND usable GROUP BY callsign
 """
 
 
-def ground_transitions(spark: SparkSession, folder: str, segment_seconds: int = 600,
-                       max_files: int | None = None) -> DataFrame:
-    """Take-offs and landings per flight, each reported once.
+def follow_ground_transitions(spark: SparkSession, folder: str, location: str, checkpoint: str,
+                              max_files: int | None = None, trigger: dict = runner.BOUNDED) -> StreamingQuery:
+    """Append take-offs and landings to ``location`` as the feed brings them."""
+    flags = (ops.parse_feed(feed_stream(spark, folder, max_files))
+             .where(~F.col("malformed") & F.col("on_ground").isNotNull() & ops.usable_callsign("callsign")))
+    return runner.append_files(timelines.live_ground_transitions(flags), location, checkpoint, trigger=trigger)
+
 
-    The stream lands the on-ground flag of every usable message in a narrow
-    durable table; transitions are found over that table, so neither lines
-    delivered again nor late ones in a later batch change the result.
-    """
+def ground_transitions(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Take-offs and landings per flight, each reported once, also across
+    restarts.  The stream itself keeps the flags it has seen; reports that
+    later arrivals have withdrawn are left out."""
     run = run_folder(spark, "ground_transitions")
-    flags = (ops.parse_feed(feed_stream(spark, folder, max_files))
-             .where(~F.col("malformed") & F.col("on_ground").isNotNull() & ops.usable_callsign("callsign"))
-             .select("line_id", "callsign", "sent_at", "on_ground", "country", "malformed"))
-    runner.append_files(flags, f"{run}/flags", f"{run}/checkpoint")
-    landed = spark.read.schema(flags.schema).parquet(f"{run}/flags").distinct()
-    return ops.ground_transitions(landed, segment_seconds)
+    follow_ground_transitions(spark, folder, f"{run}/reports", f"{run}/checkpoint", max_files)
+    return timelines.standing_reports(spark.read.schema(timelines.REPORT_SCHEMA).parquet(f"{run}/reports"))
 
 
 GROUND_TRANSITIONS_SQL = f"""WITH {PARSED_FEED_CTE},

@@ -31,7 +31,7 @@ RESTARTED = [
     (feed.ingest_flight_feed, "flight_feed"), (text.ingest_text_lines, "text_lines"),
     (states.dedupe_state_vectors, "state_vectors"), (states.regional_flight_feed, "state_vectors"),
     (text.long_words_text_files, "text_lines"), (text.stamped_long_words, "text_lines"),
-    (topics.decode_topic_lines, "topic_records"), (topics.publish_lines_to_topic, "text_lines"),
+    (topics.airspace_visits, "topic_records"), (topics.decode_topic_lines, "topic_records"), (topics.publish_lines_to_topic, "text_lines"),
 ]
 
 
