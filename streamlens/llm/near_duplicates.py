@@ -69,13 +69,13 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return values, np.searchsorted(rows, np.arange(len(column) + 1))
 
 
-def registers(values: np.ndarray, splits: np.ndarray) -> np.ndarray:
+def registers(values: np.ndarray, splits: np.ndarray, count: int = REGISTERS) -> np.ndarray:
     """SetSketch registers of each row (rows without shingles get zeros)."""
-    out = np.zeros((len(splits) - 1, REGISTERS), ">u2")
+    out = np.zeros((len(splits) - 1, count), ">u2")
     full = np.flatnonzero(np.diff(splits))
     if not len(full):
         return out
-    for i, seed in enumerate(_SEEDS):
+    for i, seed in enumerate(_SEEDS[:count]):
         hashed = values * seed
         hashed ^= hashed >> np.uint64(32)
         hashed *= seed
@@ -111,7 +111,7 @@ def similarity_estimate(left: np.ndarray, right: np.ndarray,
     return where
 
 
-def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
+def sketches(docs: DataFrame, shingle_words: int, bands: int = BANDS) -> DataFrame:
     """One row per document: set size, set fingerprint and register bytes."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +120,7 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
             size = np.diff(splits)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(v)]) for v in (values, w.mixed(values))]
             first, second = ((s[splits[1:]] - s[splits[:-1]]).view(np.int64) for s in sums)
-            found = registers(values, splits)
+            found = registers(values, splits, bands * BAND_REGISTERS)
             yield pa.record_batch(
                 [part.column("doc_id"), pa.array(size), pa.array(first), pa.array(second),
                  pa.array([row.tobytes() for row in found], pa.binary())],
@@ -141,12 +141,13 @@ def _sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
 
 
-def _links(pairs: DataFrame, unique: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _links(pairs: DataFrame, unique: DataFrame, sets: DataFrame, threshold: float, bands: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the threshold."""
+    margin = MARGIN * (BANDS / bands) ** 0.5
 
     @F.pandas_udf("double")
     def estimate(left: pd.Series, right: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
-        grids = [np.frombuffer(b"".join(s), ">u2").reshape(len(s), REGISTERS) for s in (left, right)]
+        grids = [np.frombuffer(b"".join(s), ">u2").reshape(len(s), bands * BAND_REGISTERS) for s in (left, right)]
         return pd.Series(similarity_estimate(*grids, n.to_numpy(float), m.to_numpy(float)))
 
     side = unique.select("doc_id", "registers", "n_shingles")
@@ -154,7 +155,7 @@ def _links(pairs: DataFrame, unique: DataFrame, sets: DataFrame, threshold: floa
     b = side.toDF("b", "registers_b", "n_b")
     likely = (pairs.join(a, "a").join(b, "b")
               .where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1)
-              .where(estimate("registers_a", "registers_b", "n_a", "n_b") >= threshold - MARGIN)
+              .where(estimate("registers_a", "registers_b", "n_a", "n_b") >= threshold - margin)
               .select("a", "b"))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - shared
@@ -229,7 +230,7 @@ def components(links: DataFrame) -> DataFrame:
         state = seen
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, bands: int = BANDS) -> DataFrame:
     """Component of every document under links of Jaccard similarity ``threshold``.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns one row
@@ -238,16 +239,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     document itself).  Null and empty texts have no shingles and are linked
     with nothing.  Rows that repeat an id count once (the one with the larger
     set); rows with a null id are left out.  ``threshold`` is a whole
-    percentage.
+    percentage.  With fewer ``bands`` than the default, sketches are cheaper,
+    but single links just above the threshold can be missed.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null")
-    found = staged(sketches(docs, shingle_words), "sketches")
+    found = staged(sketches(docs, shingle_words, bands), "sketches")
     keys = ["set_a", "set_b", "n_shingles"]
     classes = found.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("class_id"))
     unique = found.join(classes.select(F.col("class_id").alias("doc_id"), *keys), ["doc_id", *keys], "left_semi")
     unique = staged(unique.dropDuplicates(["doc_id"]), "sketch-classes")
 
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
+    band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
     width = 2 * BAND_REGISTERS
     buckets = unique.select("doc_id", "registers", band).select(
         F.expr(f"xxhash64(band, substring(registers, band * {width} + 1, {width}))").alias("bucket"), "doc_id")
@@ -258,7 +260,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
                   "shingle-sets")
 
     pairs = members.select(F.col("doc_id").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
-    links = staged(_links(pairs, unique, sets, threshold), "links")
+    links = staged(_links(pairs, unique, sets, threshold, bands), "links")
     placed = (members.select("bucket", "doc_id").join(components(links), "doc_id", "left")
               .withColumn("component_id", F.coalesce("component_id", "doc_id")))
     groups = placed.groupBy("bucket", "component_id").agg(F.count("*").alias("n"))
@@ -272,7 +274,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     pairs = (small.join(other, "bucket").where("doc_id > b and component_id != component_b")
              .select(F.col("doc_id").alias("a"), "b").distinct())
     large = placed.where(F.col("rows") > LISTED_MEMBERS)
-    more = _links(pairs, unique, sets, threshold).union(_block_links(large, sets, threshold))
+    more = _links(pairs, unique, sets, threshold, bands).union(_block_links(large, sets, threshold))
     labels = components(links.union(more))
 
     members_of = found.join(classes, keys, "left").groupBy("doc_id").agg(

@@ -226,6 +226,36 @@ def test_short_lines_recur_like_others(spark):
     assert [found[i] for i in range(len(rows))] == ["\n".join(x) for x in parts]
 
 
+def test_numbers_and_headings_stay_and_short_notices_go(spark):
+    rng = random.Random(11)
+    # Made-up pages with rows of numbers, numbered headings and short notices with a changing name or page.
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(n))
+    word = lambda: "".join(rng.choices("ijklm", k=5))
+    pages = [(f"Chapter {i}", prose(12), f"{i} {i + 1}.5 {i * 7}", prose(15)) for i in range(14)]
+    rows = [(i, "\n".join([a, f"Posted by {word()} in News", b, c, f"Page {i} of 20", d]), i, "x") for i, (a, b, c, d) in enumerate(pages)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, key int, lines string")
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert [found[i] for i in range(len(rows))] == ["\n".join(x) for x in pages]
+
+
+def test_recurring_templates_equal_a_plain_count(spark):
+    rng = random.Random(12)
+    texts = ["\n".join(" ".join(rng.choices(["the", "cat", "sat", "7", "down"], k=rng.randint(1, 3))) for _ in range(4)) +
+             "\n" + " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) for _ in range(60)]
+    # Lines this short have no variable section: the line with its numbers left open is the only template.
+    template = lambda line: tuple("#" if x == "7" else x for x in line.split())
+    telling = lambda t: "#" not in t or len(t) - t.count("#") >= 2
+    standing = collections.Counter(t for text in texts for t in {template(x) for x in text.split("\n")[:4]} if telling(t))
+    expected = {i: {k for k, x in enumerate(text.split("\n")[:4]) if standing[template(x)] >= 12} for i, text in enumerate(texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: set(r["lines"]) for r in line_templates.recurring_lines(docs, 12).collect()}
+    assert found == {i: lines for i, lines in expected.items() if lines} and found
+
+
+def test_templates_recur_by_the_size_of_the_corpus():
+    assert [line_templates.least_recurrence(n) for n in (0, 10_000, 1_000_000, 10 ** 10)] == [10, 10, 100, 10_000]
+
+
 def test_language_on_held_out_documents(spark, docs, empty):
     found = language_id.document_languages(spark, data_dir("sf0.01"))
     truth = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "lang")
