@@ -23,6 +23,8 @@ from streamlens.llm.splits import in_fold
 from streamlens.sources.tables import read_table
 
 UNDETERMINED = "und"
+# Text bytes scored at once: every byte takes about 60 bytes of memory.
+SLICE_BYTES = 1 << 20
 ORDER = 3
 
 
@@ -50,13 +52,12 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
-def train(docs: DataFrame, documents_per_language: int = 4000,
-          most_grams: int = 2_000_000) -> dict[str, list[Level]]:
+def train(docs: DataFrame, documents_per_language: int = 4000) -> dict[str, list[Level]]:
     """Context trees from ``text`` and ``lang`` (nulls are skipped).
 
     About ``documents_per_language`` whole documents of each language, drawn by
-    a hash of their text, are counted in the cluster; the driver receives the
-    ``most_grams`` most frequent four-byte sequences at most.
+    a hash of their text, are counted in the cluster.  Each language keeps all
+    four-byte sequences of its documents, however few it has.
     """
     labelled = docs.select(F.lower("text").alias("text"), F.col("lang").cast("string").alias("lang"))
     labelled = labelled.where("text is not null and lang is not null")
@@ -76,8 +77,7 @@ def train(docs: DataFrame, documents_per_language: int = 4000,
                 ["lang", "gram", "n"])
 
     counted = (drawn.select("text", "lang").mapInArrow(count, "lang string, gram bigint, n bigint")
-               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "lang", "gram").limit(most_grams).toArrow().to_pandas())
+               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     return {lang: _levels(rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
             for lang, rows in sorted(counted.groupby("lang"), key=lambda x: x[0])}
 
@@ -111,20 +111,21 @@ def code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
 
 
 def language_of(model: dict[str, list[Level]], text: str = "text") -> Column:
-    """Column ``struct<lang_pred, score>`` with the language of a text column.
+    """Column ``struct<lang_pred, score, bits>`` with the language of a text column.
 
     ``score`` is the probability of the predicted language, all being equally
-    likely beforehand; ties go to the first name.  A text that is null or has
-    no letter, or a model without languages, gives ``und`` with score 0.
+    likely beforehand; ties go to the first name.  ``bits`` is the length of
+    its code per byte of text.  A text that is null or has no letter, or a
+    model without languages, gives ``und`` with score 0 and null bits.
     """
     names = sorted(model)
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, bits: double>")
     def predict(texts: pa.Array, lettered: pa.Array) -> pa.Array:
-        labels, scores = [pa.array([], pa.string())], [np.zeros(0)]
-        for part in w.slices([pa.record_batch([texts, lettered], ["text", "lettered"])]):
+        labels, scores, lengths = [pa.array([], pa.string())], [np.zeros(0)], [np.zeros(0)]
+        for part in w.slices([pa.record_batch([texts, lettered], ["text", "lettered"])], limit=SLICE_BYTES):
             known = part.column("lettered").to_numpy(False) & bool(names)
-            best, score = np.zeros(part.num_rows, int), np.zeros(part.num_rows)
+            best, score, length = np.zeros(part.num_rows, int), np.zeros(part.num_rows), np.zeros(part.num_rows)
             if names:
                 grams, offsets = _grams(part.column("text"))
                 distinct, where = np.unique(grams, return_inverse=True)
@@ -133,11 +134,14 @@ def language_of(model: dict[str, list[Level]], text: str = "text") -> Column:
                     sums = np.concatenate([[0], np.cumsum(code_lengths(model[name], distinct)[where])])
                     bits[i] = sums[offsets[1:]] - sums[offsets[:-1]]
                 best = bits.argmin(0)
+                length = bits.min(0) / np.maximum(np.diff(offsets), 1)
                 score = 1 / np.exp2(np.maximum(bits.min(0) - bits, -1000)).sum(0)
             choice = np.where(known, best, len(names))
             labels.append(pa.array([*names, UNDETERMINED], pa.string()).take(pa.array(choice)))
             scores.append(np.where(known, score, 0.0))
-        return pa.StructArray.from_arrays([pa.concat_arrays(labels), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
+            lengths.append(np.where(known, length, np.nan))
+        columns = [pa.concat_arrays(labels), pa.array(np.concatenate(scores)), pa.array(np.concatenate(lengths), from_pandas=True)]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits"])
 
     return predict(F.lower(text), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
 

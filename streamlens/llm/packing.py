@@ -33,6 +33,8 @@ from streamlens.sources.tables import read_table
 GROUP_PIECES = 2000
 # Words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+# Pieces that a worker process keeps between tasks at most.
+KEPT_PIECES = 200_000
 # White space to Python, but signs of their own to tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -77,6 +79,13 @@ class WordTokenizer(dict):
         found = self.pieces[piece] = array("I", [t.id for t in self.whole.model.tokenize(letters)]).tobytes()
         return found
 
+    def release(self) -> None:
+        """Forget all words, and their pieces if there are many."""
+        self.older = {}
+        self.clear()
+        if len(self.pieces) > KEPT_PIECES:
+            self.pieces = {}
+
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
         if len(self) > REMEMBERED_WORDS:
@@ -174,6 +183,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
                 lengths = np.concatenate([[0], np.cumsum(columns[3])]).astype(np.int32)
                 arrays.append(pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
             yield pa.record_batch(arrays, [c.split()[0] for c in schema.split(", ")])
+        tokenizer.release()
 
     pieces = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
                                 F.col("text").cast("string")).mapInArrow(tokenise, schema), "token-pieces")

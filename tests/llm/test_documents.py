@@ -267,6 +267,27 @@ def test_language_on_held_out_documents(spark, docs, empty):
     assert {r["lang_pred"] for r in language_id.identify_language(docs, language_id.train(empty)).collect()} == {"und"}
 
 
+def test_small_languages_are_learned_beside_large_ones(spark):
+    rng = random.Random(13)
+    # Two made-up languages, one with three documents only.
+    speak = lambda parts, n: " ".join("".join(rng.choices(parts, k=3)) for _ in range(n))
+    large, small = ["al", "be", "ga", "de", "ep"], ["zu", "xo", "wy", "qi", "ja"]
+    rows = [(i, speak(large, 80), "large") for i in range(300)] + [(i, speak(small, 80), "small") for i in range(300, 303)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    asked = spark.createDataFrame([(1, speak(large, 20)), (2, speak(small, 20))], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language_id.identify_language(asked, model).collect()} == {1: "large", 2: "small"}
+
+
+def test_language_stage_keeps_texts_of_known_languages(spark):
+    schema = "doc_id bigint, text string, lang string"
+    known = [(i, "the cat sat on the mat and the dog ran to the old tree", "en") for i in range(5)]
+    odd = [(10, "the dog sat", None), (11, None, "en"), (12, "12 -- 34", None), (13, "\u65e5\u672c\u8a9e" * 20, None)]
+    kept = lambda rows: {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, schema), "").collect()}
+    assert kept(known + odd) == {0, 1, 2, 3, 4, 10}
+    # Without labelled documents there is no language to reject.
+    assert kept(odd) == {10, 13}
+
+
 def test_quality_on_held_out_documents(spark, docs, empty, rows):
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet").select("doc_id", "quality")
     found = quality.document_quality(spark, data_dir("sf0.1")).join(labels, "doc_id").where("held_out").collect()
