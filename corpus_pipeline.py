@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlens.llm.decontamination import benchmark_overlaps
 from streamlens.llm.language_id import UNDETERMINED, language_of, train
@@ -18,14 +19,23 @@ from streamlens.llm.packing import pack_documents
 from streamlens.llm.staging import staged
 from streamlens.sources.tables import read_table
 
+# Bits per byte beyond which a text is in none of the learned languages; ordinary text takes 2 to 4.
+MOST_BITS = 8.0
+FOUND = "_found_language"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without letters.
+    """Drop documents in no language: null texts, texts without letters, and
+    texts whose code is far too long for any of the languages.
 
     The languages are learned from the documents that name theirs; where none
-    does, everything goes.
+    does, every text with letters stays.
     """
-    return docs.where(language_of(train(docs))["lang_pred"] != UNDETERMINED)
+    model = train(docs)
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn(FOUND, language_of(model))
+    return found.where((F.col(FOUND)["lang_pred"] != UNDETERMINED) & (F.col(FOUND)["bits"] <= MOST_BITS)).select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
