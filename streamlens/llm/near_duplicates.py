@@ -61,8 +61,12 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     whole = [w.windows(found.values, found.splits[r:r + 1], int(counts[r])) for r in short]
     values = np.concatenate([values, *whole])
     rows = np.concatenate([rows, short])
-    order = np.lexsort((values, rows))
-    values, rows = values[order], rows[order]
+    if len(short):
+        order = np.argsort(rows, kind="stable")
+        values, rows = values[order], rows[order]
+    bounds = np.searchsorted(rows, np.arange(len(column) + 1)).tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        values[start:end].sort()
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
     values, rows = values[new], rows[new]

@@ -78,12 +78,21 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+class Spans:
+    """Polynomial fingerprints of any stretches of ``values``."""
+
+    def __init__(self, values: np.ndarray):
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _powers(_BASE, len(values)), out=self.sums[1:])
+        self.shift = _powers(_INVERSE, len(values) + 1)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.shift[starts])
+
+
 def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial fingerprint of ``values[start:end]`` for each span."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
-    shift = _powers(_INVERSE, len(values) + 1)
-    return mixed((sums[ends] - sums[starts]) * shift[starts])
+    return Spans(values)(starts, ends)
 
 
 def words(column: pa.Array, lower: bool = False) -> Words:
