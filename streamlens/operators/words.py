@@ -7,11 +7,12 @@ All operators work unchanged on streaming DataFrames unless noted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import is_blank, longer_than, split_words, token_count
 from streamlens.operators.ranking import top_n
+from streamlens.operators.windows import hour_of
 
 
 def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
@@ -23,7 +24,7 @@ def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
     return lines.dropDuplicates([key]) if lines.isStreaming else lines.distinct()
 
 
-def words(lines: DataFrame, *keep: str) -> DataFrame:
+def words(lines: DataFrame, *keep: str | Column) -> DataFrame:
     """One row per token occurrence in column ``word`` (plus ``keep`` columns)."""
     return lines.select(*keep, F.explode(split_words("value")).alias("word"))
 
@@ -58,6 +59,26 @@ def word_counts_by_stamp(lines: DataFrame) -> DataFrame:
             .groupBy("word", F.col("stamped_at").alias("ingested_at")).count())
 
 
+def hourly_word_counts(lines: DataFrame) -> DataFrame:
+    """``hour, word, count`` per UTC hour of the stamp and token."""
+    return words(lines, hour_of("stamped_at").alias("hour")).groupBy("hour", "word").count()
+
+
+def trending_words(counts: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` words of each hour whose count rose most against the hour before.
+
+    Takes ``hour, word, count``; each count also goes to the next hour as its
+    ``previous``, so both meet in one aggregation.
+    """
+    zero = F.lit(0).cast("bigint")
+    now = F.struct("hour", F.col("count"), zero.alias("previous"))
+    later = F.struct((F.col("hour") + F.expr("interval 1 hour")).alias("hour"), zero.alias("count"), F.col("count").alias("previous"))
+    both = (counts.select("word", F.explode(F.array(now, later)).alias("x")).groupBy("x.hour", "word")
+            .agg(F.sum("x.count").alias("count"), F.sum("x.previous").alias("previous")).where("count > previous"))
+    rank = F.expr("row_number() over (partition by hour order by count - previous desc, word)").cast("int")
+    return both.withColumn("rank", rank).where(F.col("rank") <= n).select("hour", "rank", "word", "count", "previous")
+
+
 def stamped_long_words(lines: DataFrame, longer: int = 3) -> DataFrame:
     """Distinct ``word, ingested_at`` pairs for tokens longer than ``longer``
     code points.  Written as an aggregate so a stream can emit it in

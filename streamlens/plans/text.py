@@ -13,7 +13,7 @@ from streamlens.operators.windows import hour_of
 from streamlens.session import run_folder
 from streamlens.sources.tables import TABLE_SCHEMAS, read_table, stream_table
 from streamlens.streaming import runner
-from streamlens.streaming.versioned import BatchOutputs
+from streamlens.streaming.versioned import BatchOutputs, VersionedTable
 
 TABLE = "text_lines"
 
@@ -175,6 +175,38 @@ def micro_batch_outputs(spark: SparkSession, folder: str,
     return out.read(with_batch_id=True)
 
 
+def trending_words(spark: SparkSession, folder: str, name: str = "trending_words", max_files: int | None = None,
+                   trigger: dict = runner.BOUNDED) -> DataFrame | StreamingQuery:
+    """The 20 words of each hour whose use rose most against the hour before.
+
+    The ranking is the table ``name`` while the stream runs; an endless
+    ``trigger`` returns the running query."""
+    run = run_folder(spark, "trending_words")
+    table = VersionedTable(spark, f"{run}/table", "hour timestamp, rank int, word string, count bigint, previous bigint",
+                           retain_seconds=runner.RETAIN_SECONDS)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.write(words.trending_words(batch), batch_id)
+        table.read().createOrReplaceTempView(name)
+
+    counts = words.hourly_word_counts(line_stream(spark, folder, max_files))
+    query = runner.per_batch(counts, f"{run}/checkpoint", publish, mode="complete", trigger=trigger)
+    return table.read() if trigger == runner.BOUNDED else query
+
+
+TRENDING_WORDS_SQL = """
+WITH l AS (SELECT DISTINCT line_id, stamped_at, value FROM text_lines),
+c AS (SELECT date_trunc('hour', stamped_at) AS hour, word, count(*) AS count
+      FROM (SELECT stamped_at, unnest(string_split(value, ' ')) AS word FROM l) GROUP BY ALL),
+r AS (SELECT c.hour, c.word, c.count, coalesce(p.count, 0) AS previous
+      FROM c LEFT JOIN c p ON p.word = c.word AND p.hour = c.hour - INTERVAL 1 HOUR)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY count - previous DESC, word) AS INTEGER) AS rank,
+       word, count, previous
+FROM r WHERE count > previous
+QUALIFY row_number() OVER (PARTITION BY hour ORDER BY count - previous DESC, word) <= 20
+"""
+
+
 def clock_stamped_words(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (word, micro-batch wall-clock time) pairs."""
     stream = words.clock_stamped_words(line_stream(spark, folder))
