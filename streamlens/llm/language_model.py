@@ -9,7 +9,11 @@ another shuffle.
 
 Word probabilities use absolute discounting: every known word gives up a part
 of a count, and what is given up is the probability of meeting a word outside
-the vocabulary.  Word pairs are mixed in with a fixed weight.
+the vocabulary.  Word pairs are mixed in.  A filter also answers yes for some
+pairs that never occurred, and over a whole vocabulary those add up.  So a pair
+counts by how likely it is to be real, given how frequent its words are, and
+room for the false answers is part of the sum that counts are divided by: the
+chances of all next words add up to one at most.
 """
 
 from __future__ import annotations
@@ -31,29 +35,38 @@ from streamlens.sources.tables import read_table
 END = np.uint64(0x2545F4914F6CDD1D)
 REGION_BITS = 1 << 16
 BITS_PER_ITEM = 10
-# Words whose exact counts every worker holds; all others are joined.
+# Words whose exact counts every worker holds for the baseline; all others are joined.
 COMMON_WORDS = 1 << 18
+LEVELS = 64
 DISCOUNT = 0.75
-PAIR_WEIGHT = 0.2
+PAIR_WEIGHT = 0.5
 
 
 class Counts(NamedTuple):
-    """What learning gathers: word counts, all n-grams, and the totals."""
+    """What learning gathers: counts of words and of word pairs, and the totals."""
 
     words: DataFrame
-    grams: DataFrame
+    pairs: DataFrame
     tokens: int
     vocabulary: int
 
 
 class Model(NamedTuple):
-    """What the workers score with; ``parts`` are the bits of the filter."""
+    """What the workers score with; ``parts`` are the bits of the filter.
+
+    ``common`` and ``counts`` serve the exact baseline alone.  ``pairs`` holds,
+    by the levels of a pair's first and second word, what one occurrence of the
+    pair adds to the chance of the second; ``rest`` is the weight that the first
+    word leaves to the chance of the second word alone.
+    """
 
     common: np.ndarray
     counts: np.ndarray
     parts: list[Broadcast[np.ndarray]]
-    tokens: int
+    tokens: float
     unknown: float
+    pairs: np.ndarray
+    rest: np.ndarray
 
 
 def _tokens(column: pa.Array) -> w.Words:
@@ -86,7 +99,7 @@ def count(docs: DataFrame) -> Counts:
     words = staged(counter(False), "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     pairs = staged(counter(True), "pair-counts")
-    return Counts(words, words.union(pairs), *total)
+    return Counts(words, pairs, *total)
 
 
 def _probes(grams: np.ndarray, level: int | np.ndarray, regions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,18 +113,49 @@ def _part_of(grams: np.ndarray, parts: int) -> np.ndarray:
     return ((w.mixed(grams) >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
 
 
+def _second_name(words: np.ndarray) -> np.ndarray:
+    """Words are in the filter under two names, as one wrong count of a frequent word weighs much."""
+    return w.mixed(words ^ END)
+
+
+def pair_weights(words: np.ndarray, false_hits: float) -> tuple[np.ndarray, np.ndarray]:
+    """``pairs`` and ``rest`` of a model, from the number of words on each level.
+
+    Were words drawn independently, a pair would occur with the chance ``real``;
+    against the rate of false hits, that tells how far a hit can be trusted.
+    """
+    size = 2.0 ** np.arange(LEVELS)
+    chance = size / max((words * size).sum(), 1)
+    # A history on level q has fewer than twice as many occurrences.
+    history = 2 * size - 1
+    real = -np.expm1(-history[:, None] * chance)
+    trust = real / (real + false_hits)
+    # False hits vary by chance; few histories have more than this when their mean is ``wrong``.
+    wrong = false_hits * (trust @ words + 2 * history)
+    total = history + (1 + np.sqrt(wrong)) ** 2
+    weight = PAIR_WEIGHT * history * (trust @ (words * chance)) / total
+    return weight[:, None] * trust / total[:, None], 1 - weight
+
+
 def build(counts: Counts, part_bytes: int = 1 << 26) -> Model:
     """Fill the filter in the cluster and send it out in parts of about ``part_bytes``."""
-    spark = counts.grams.sparkSession
+    spark = counts.words.sparkSession
     level = F.floor(F.log2("n")).cast("int")
-    items = counts.grams.agg(F.coalesce(F.sum(level + 1), F.lit(0))).first()[0]
+    sizes = np.zeros(LEVELS)
+    for q, n in counts.words.groupBy(level).count().collect():
+        sizes[q] = n
+    grams = counts.words.select("gram", level.alias("q"), F.lit(2).alias("names")).union(
+        counts.pairs.select("gram", level, F.lit(1)))
+    items = grams.agg(F.coalesce(F.sum(F.col("names") * (F.col("q") + 1)), F.lit(0))).first()[0]
     parts = items * BITS_PER_ITEM // (part_bytes * 8) + 1
     regions = items * BITS_PER_ITEM // (parts * REGION_BITS) + 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            n = part.column("q").to_numpy() + 1
-            grams = np.repeat(part.column("gram").to_numpy().view(np.uint64), n)
+            own, n = part.column("gram").to_numpy().view(np.uint64), part.column("q").to_numpy() + 1
+            twice = part.column("names").to_numpy() == 2
+            n = np.concatenate([n, n[twice]])
+            grams = np.repeat(np.concatenate([own, _second_name(own[twice])]), n)
             levels = np.arange(len(grams)) - np.repeat(np.cumsum(n) - n, n)
             region, probes = _probes(grams, levels, regions)
             region += _part_of(grams, parts) * np.uint64(regions)
@@ -136,21 +180,23 @@ def build(counts: Counts, part_bytes: int = 1 << 26) -> Model:
                                pa.array([x.tobytes() for x in bits.reshape(len(own), REGION_BITS // 8)], pa.binary())],
                               ["region", "bits"])
 
-    placed = counts.grams.select("gram", level.alias("q")).mapInArrow(place, "region int, probes bigint")
+    placed = grams.mapInArrow(place, "region int, probes bigint")
     filled = staged(placed.repartition("region").mapInArrow(fill, "region int, bits binary"), "filter-regions")
-    sent = []
+    sent, full = [], []
     for first in range(0, parts * regions, regions):
         found = filled.where(F.col("region").between(first, first + regions - 1)).toArrow()
         bits = np.zeros((regions, REGION_BITS // 8), np.uint8)
         for region, body in zip(found.column("region").to_pylist(), found.column("bits")):
             bits[region - first] = np.frombuffer(body.as_buffer(), np.uint8)
+        full.append(np.bitwise_count(bits).sum(axis=1, dtype=np.int64) / REGION_BITS)
         sent.append(spark.sparkContext.broadcast(bits.ravel()))
 
     top = counts.words.orderBy(F.desc("n"), "gram").limit(COMMON_WORDS).toArrow()
     common, n = top.column("gram").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(common)
-    unknown = DISCOUNT * counts.vocabulary / counts.tokens if counts.tokens else 1.0
-    return Model(common[order], n[order], sent, counts.tokens, unknown)
+    tokens = (sizes * 2.0 ** np.arange(LEVELS)).sum()
+    unknown = DISCOUNT * counts.vocabulary / tokens if tokens else 1.0
+    return Model(common[order], n[order], sent, tokens, unknown, *pair_weights(sizes, (np.concatenate(full) ** 4).mean()))
 
 
 def _levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -188,6 +234,21 @@ def _rounded(parts: list[Broadcast[np.ndarray]], grams: np.ndarray) -> np.ndarra
     return out
 
 
+def chances(model: Model, parts: list[Broadcast[np.ndarray]], words: np.ndarray, where: np.ndarray,
+            pairs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Probability of each token ``words[where]``; ``pairs`` end at the tokens ``at``."""
+    counts = _rounded(parts, np.concatenate([words, _second_name(words), pairs]))
+    seen = np.minimum(counts[:len(words)], counts[len(words):2 * len(words)])
+    alone = np.where(seen > 0, (seen - DISCOUNT) / max(model.tokens, 1), model.unknown)
+    chance, level = alone[where], np.log2(np.maximum(seen, 1)).astype(np.int64)[where]
+    known = (seen > 0)[where]
+    # Nothing follows a word outside the vocabulary more often than elsewhere.
+    at, follows = at[known[at - 1]], counts[2 * len(words):][known[at - 1]]
+    before = level[at - 1]
+    chance[at] = model.rest[before] * chance[at] + np.where(known[at], follows * model.pairs[before, level[at]], 0)
+    return chance
+
+
 def _score(model: Model, parts: list[Broadcast[np.ndarray]], tokens: w.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log10 probability and exact count of each token (0 where not common), and which are common."""
     distinct, where = np.unique(tokens.values, return_inverse=True)
@@ -195,18 +256,7 @@ def _score(model: Model, parts: list[Broadcast[np.ndarray]], tokens: w.Words) ->
     if len(model.common):
         at = np.minimum(np.searchsorted(model.common, distinct), len(model.common) - 1)
         exact = np.where(model.common[at] == distinct, model.counts[at], 0)
-    seen = exact.astype(float)
-    rare = np.flatnonzero(exact == 0)
-    pairs, at = _pairs(tokens)
-    counts = _rounded(parts, np.concatenate([distinct[rare], pairs]))
-    seen[rare] = counts[:len(rare)]
-    # A rounded count may stand for almost twice as many occurrences as a history.
-    history = np.where(exact > 0, seen, np.maximum(2 * seen - 1, 1))
-    total = max(model.tokens, 1)
-    chance = np.where(seen > 0, (seen - DISCOUNT) / total, model.unknown)[where]
-    follows = counts[len(rare):] / history[where][at - 1]
-    chance[at] = (1 - PAIR_WEIGHT) * chance[at] + PAIR_WEIGHT * np.minimum(follows, 1)
-    return np.log10(np.maximum(chance, 1e-300)), exact[where], (exact > 0)[where]
+    return np.log10(chances(model, parts, distinct, where, *_pairs(tokens))), exact[where], (exact > 0)[where]
 
 
 def score_texts(docs: DataFrame, counts: Counts, model: Model) -> DataFrame:
