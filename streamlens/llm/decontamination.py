@@ -25,19 +25,31 @@ MASKS = ("110110111", "101111011", "111011101")
 SPAN = 9
 # Benchmark text that is held by every worker at once; more takes further passes.
 BLOCK_BYTES = 1 << 24
+# Hits that are laid out at once.
+HITS = 1 << 20
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A"):ord("Z") + 1] += 32
 _PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
 
 
-class Items(NamedTuple):
-    """Words of benchmark items and the sorted fingerprints of their masked windows."""
+class Windows(NamedTuple):
+    """Masked windows, sorted by fingerprint, and their first words."""
 
-    ids: list
-    tokens: w.Words
     seeds: np.ndarray
     at: np.ndarray
+
+
+class Items(NamedTuple):
+    """Words of benchmark texts and their windows under each mask.
+
+    ``fresh`` are the windows that differ from the one before them.
+    """
+
+    keys: np.ndarray
+    tokens: w.Words
+    windows: list[Windows]
+    fresh: list[Windows]
     known: np.ndarray
 
 
@@ -57,14 +69,29 @@ def _seeds(tokens: w.Words, mask: int) -> tuple[np.ndarray, np.ndarray]:
     return w.mixed(out), starts
 
 
-def _index(items: pa.Table) -> Items:
-    tokens = plain_words(items.column("text").combine_chunks())
-    found = [_seeds(tokens, mask) for mask in range(len(MASKS))]
-    seeds, at = (np.concatenate(x) for x in zip(*found))
+def _fresh(seeds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which windows differ from the window one word before them in the same text."""
+    out = np.ones(len(seeds), bool)
+    out[1:] = (seeds[1:] != seeds[:-1]) | (starts[1:] != starts[:-1] + 1)
+    return out
+
+
+def _sorted(seeds: np.ndarray, at: np.ndarray) -> Windows:
     order = np.argsort(seeds, kind="stable")
+    return Windows(seeds[order], at[order])
+
+
+def _index(texts: pa.Table) -> Items:
+    tokens = plain_words(texts.column("text").combine_chunks())
     known = np.zeros(1 << 24, bool)
-    known[seeds >> np.uint64(40)] = True
-    return Items(items.column("item_id").to_pylist(), tokens, seeds[order], at[order], known)
+    every, fresh = [], []
+    for mask in range(len(MASKS)):
+        seeds, at = _seeds(tokens, mask)
+        known[seeds >> np.uint64(40)] = True
+        own = _fresh(seeds, at)
+        every.append(_sorted(seeds, at))
+        fresh.append(_sorted(seeds[own], at[own]))
+    return Items(texts.column("text_key").to_numpy(), tokens, every, fresh, known)
 
 
 def best_stretch(same: np.ndarray) -> tuple[int, int]:
@@ -76,30 +103,54 @@ def best_stretch(same: np.ndarray) -> tuple[int, int]:
     return start, end
 
 
-def _overlaps(items: Items, tokens: w.Words, least_words: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """Row, item, first word, length and equal words of the best overlap of each row and item."""
-    hits = []
+def _hits(windows: Windows, seeds: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First words of equal windows in documents and items, about ``HITS`` pairs at a time."""
+    low = np.searchsorted(windows.seeds, seeds)
+    counts = np.searchsorted(windows.seeds, seeds, "right") - low
+    found = np.flatnonzero(counts)
+    low, counts, starts = low[found], counts[found], starts[found]
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // HITS)) + 1
+    for own_low, own, at in zip(*(np.split(x, cuts) for x in (low, counts, starts))):
+        yield np.repeat(at, own), windows.at[np.repeat(own_low - np.cumsum(own) + own, own) + np.arange(own.sum())]
+
+
+def _alignments(items: Items, tokens: w.Words) -> Iterator[tuple[int, int, int]]:
+    """Every row, item and shift at which some masked window agrees, once and in order.
+
+    Where both windows of a hit equal the windows before them, those are a hit at
+    the same shift.  Such hits are left out, so runs of one word don't multiply.
+    """
+    n, width = len(items.keys), len(tokens.values) + len(items.tokens.values)
+    found = [np.zeros(0, np.int64)]
     for mask in range(len(MASKS)):
         seeds, starts = _seeds(tokens, mask)
-        likely = np.flatnonzero(items.known[seeds >> np.uint64(40)])
-        low = np.searchsorted(items.seeds, seeds[likely])
-        counts = np.searchsorted(items.seeds, seeds[likely], "right") - low
-        places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        hits.append(np.stack([np.repeat(starts[likely], counts), items.at[places]]))
-    ours, theirs = np.concatenate(hits, 1)
-    rows = np.searchsorted(tokens.splits, ours, "right") - 1
-    item = np.searchsorted(items.tokens.splits, theirs, "right") - 1
-    # One alignment per row, item and shift; hits along it verify the same words.
-    alignments = np.unique(np.stack([rows, item, ours - theirs]), axis=1)
+        fresh = _fresh(seeds, starts)
+        likely = items.known[seeds >> np.uint64(40)]
+        for windows, own in ((items.windows[mask], likely & fresh), (items.fresh[mask], likely & ~fresh)):
+            for ours, theirs in _hits(windows, seeds[own], starts[own]):
+                row = np.searchsorted(tokens.splits, ours, "right") - 1
+                item = np.searchsorted(items.tokens.splits, theirs, "right") - 1
+                found.append(np.unique((row * n + item) * width + ours - theirs + len(items.tokens.values)))
+    pair, shift = np.divmod(np.unique(np.concatenate(found)), width)
+    return zip((pair // n).tolist(), (pair % n).tolist(), (shift - len(items.tokens.values)).tolist())
+
+
+def _overlaps(items: Items, tokens: w.Words, least_words: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """Row, item, first word, length and equal words of the best overlap of each row and item."""
+    if not len(items.keys):
+        return
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for row, which, shift in alignments.T.tolist():
+    for row, which, shift in _alignments(items, tokens):
         first, last = items.tokens.splits[which], items.tokens.splits[which + 1]
         start = max(first + shift, tokens.splits[row])
         end = min(last + shift, tokens.splits[row + 1])
+        most = best.get((row, which), (0,))[0]
+        if end - start <= most:
+            continue
         same = tokens.values[start:end] == items.tokens.values[start - shift:end - shift]
         a, b = best_stretch(same)
         equal = int(same[a:b].sum())
-        if b - a >= min(least_words, last - first) and equal > best.get((row, which), (0,))[0]:
+        if b - a >= min(least_words, last - first) and equal > most:
             best[row, which] = equal, int(start - tokens.splits[row]) + a, b - a
     for (row, which), (equal, start, length) in best.items():
         yield row, which, start, length, equal
@@ -115,11 +166,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
     passage of each pair.  Null texts and items below nine words match nothing;
     repeated rows are reported each.
     """
-    items = benchmark.select("item_id", F.col("text").cast("string")).where("text is not null")
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    items = (benchmark.select("item_id", F.col("text").cast("string")).where("text is not null")
+             .withColumn("text_key", F.xxhash64("text")))
+    # A text that many items repeat is searched once.
+    searched = items.select("text_key", "text").dropDuplicates(["text_key"])
+    size = searched.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // BLOCK_BYTES + 1
-    kind = items.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id bigint, item_id {kind}, start bigint, length bigint, equal_words bigint"
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
     def search(shared: Broadcast[Items]):
@@ -128,18 +180,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
                 found = list(_overlaps(shared.value, plain_words(part.column("text")), least_words))
                 rows, which, *rest = zip(*found) if found else ((),) * 5
                 yield pa.record_batch(
-                    [part.column("doc_id").take(pa.array(rows, pa.int64())),
-                     pa.array([shared.value.ids[i] for i in which]).cast(pa.from_numpy_dtype(np.int64) if kind == "bigint" else pa.string()),
+                    [part.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(shared.value.keys[list(which)], pa.int64()),
                      *(pa.array(x, pa.int64()) for x in rest)],
-                    ["doc_id", "item_id", "start", "length", "equal_words"])
+                    ["doc_id", "text_key", "start", "length", "equal_words"])
         return find
 
     result = None
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        found = texts.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(_index(own))), schema)
+        own = searched.where(F.pmod("text_key", F.lit(blocks)) == block).toArrow()
+        found = texts.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(_index(own))),
+                                 "doc_id bigint, text_key bigint, start bigint, length bigint, equal_words bigint")
         result = found if result is None else result.union(found)
-    return result
+    return result.join(items.select("text_key", "item_id"), "text_key").select(
+        "doc_id", "item_id", "start", "length", "equal_words")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

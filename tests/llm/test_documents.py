@@ -5,13 +5,15 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from streamlens.llm import (decontamination, language_id, language_model, line_templates, near_duplicates, packing,
-                            quality, repeated_passages)
+                            quality, repeated_passages, words)
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, class_id int, low string"
@@ -152,6 +154,29 @@ def test_language_model_knows_pairs_seen_once(spark):
     assert score[1] > score[2] + 100
 
 
+def test_language_model_chances_of_all_next_words_add_up_to_one(spark):
+    rng = np.random.default_rng(13)
+    # Few words are very frequent and most are rare, as in real text.
+    ranks = np.minimum(rng.zipf(1.3, (400, 500)), 60_000)
+    docs = spark.createDataFrame([(i, " ".join(f"w{x}" for x in row)) for i, row in enumerate(ranks)], "doc_id bigint, text string")
+    counts = language_model.count(docs)
+    model = language_model.build(counts)
+    found = counts.words.orderBy("n", "gram").toPandas()
+    vocabulary, n = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    for history in (0, 1, 2, len(n) // 2, len(n) - 300, len(n) - 30, len(n) - 2, len(n) - 1):
+        # The history stands before every word in turn.
+        tokens = np.stack([np.full(len(n), history), np.arange(len(n))], axis=1).ravel()
+        second = np.arange(1, len(tokens), 2)
+        chances = language_model.chances(model, model.parts, vocabulary, tokens,
+                                         words.windows(vocabulary[tokens], second - 1, 2), second)[second]
+        unknown = model.unknown * model.rest[int(np.log2(n[history]))]
+        assert 0.5 < chances.sum() + unknown <= 1.01
+    # Counts are rounded down to powers of two, which is all that a word alone may be off by.
+    alone = language_model.chances(model, model.parts, vocabulary, np.arange(len(n)), vocabulary[:0], np.arange(0))
+    ratio = alone / ((n - language_model.DISCOUNT) / counts.tokens)
+    assert np.mean((ratio > 0.3) & (ratio < 2.5)) > 0.99
+
+
 def test_packing_loses_no_token(docs, rows, empty):
     tokenizer = packing.WordTokenizer(TOKENIZER).whole
     ids = {d: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for d, t, *_ in rows}
@@ -186,6 +211,44 @@ def test_benchmark_passages_with_substitutions(spark, docs, rows, empty):
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).collect() == []
 
 
+def test_benchmark_passages_equal_brute_force(spark):
+    rng = random.Random(14)
+    # Few different words, and runs of one word, so that texts agree at many shifts.
+    prose = lambda n: [x for _ in range(n) for x in [rng.choice("abcd")] * rng.choice([1, 1, 2, 12])]
+    items = {i: prose(8) for i in range(6)} | {6: ["ha"] * 30}
+    texts = {i: prose(10) for i in range(20)}
+    for i in range(20, 32):
+        passage = [x if rng.random() > 0.08 else "other" for x in items[i % 7]]
+        texts[i] = prose(3) + passage + prose(3)
+    texts[32] = ["ha"] * 200
+
+    def equal_words(ours, theirs):
+        most = 0
+        for shift in range(-len(theirs) + 1, len(ours)):
+            pairs = [(ours[i], theirs[i - shift]) for i in range(max(shift, 0), min(shift + len(theirs), len(ours)))]
+            seeded = any(all(a == b for (a, b), c in zip(pairs[i:i + 9], mask) if c == "1")
+                         for i in range(len(pairs) - 8) for mask in decontamination.MASKS)
+            start, end = decontamination.best_stretch(np.array([a == b for a, b in pairs]))
+            if seeded and end - start >= min(13, len(theirs)):
+                most = max(most, sum(a == b for a, b in pairs[start:end]))
+        return most
+
+    expected = {(d, i, n) for d, ours in texts.items() for i, theirs in items.items() if (n := equal_words(ours, theirs))}
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(x)) for i, x in rows], f"{key} bigint, text string")
+    found = decontamination.benchmark_overlaps(frame(texts.items(), "doc_id"), frame([*items.items(), (7, items[6])], "item_id"))
+    got = {(r["doc_id"], r["item_id"], r["equal_words"]) for r in found.collect()}
+    assert got == expected | {(d, 7, n) for d, i, n in expected if i == 6}
+
+
+def test_benchmark_search_of_one_repeated_word_is_quick():
+    column = lambda *texts: decontamination.pa.array(texts)
+    items = decontamination._index(decontamination.pa.table({"text": column("ha " * 300), "text_key": [5]}))
+    began = time.monotonic()
+    found = list(decontamination._overlaps(items, decontamination.plain_words(column("ha " * 20_000)), 13))
+    assert [x[1:] for x in found] == [(0, 0, 300, 300)]
+    assert time.monotonic() - began < 5
+
+
 def test_recurring_lines_go_and_copies_stay(spark, empty):
     rng = random.Random(8)
     prose = lambda n: " ".join(rng.choice(["al", "be", "ga", "de"]) + rng.choice(["ta", "mo", "ri", "su"]) for _ in range(n))
