@@ -199,12 +199,11 @@ def current_flights(spark: SparkSession, folder: str) -> DataFrame:
     table keyed by callsign; a late message never replaces a newer one."""
     run = run_folder(spark, "current_flights")
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = ops.flight_messages(ops.messages(batch)).select(*ops.CURRENT_COLUMNS)
-        return ops.merge_current(current, rows)
+    def rows(batch: DataFrame) -> DataFrame:
+        return ops.flight_messages(ops.messages(batch)).select(*ops.CURRENT_COLUMNS)
 
     table = runner.upsert_table(feed_stream(spark, folder), f"{run}/table", f"{run}/checkpoint",
-                                merge, CURRENT_SCHEMA)
+                                ops.merge_current, CURRENT_SCHEMA, prepare=rows)
     return table.read()
 
 
@@ -220,9 +219,8 @@ FROM p WHERE is_object AND usable GROUP BY callsign
 """
 
 
-def _merge_first_report(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def _merge_first_report(current: DataFrame | None, first: DataFrame) -> DataFrame:
     """First sightings: of all messages so far, also those that arrive late."""
-    first = ops.new_flights(ops.messages(batch))
     if current is None:
         return first
     columns = ["first_seen", "line_id", "country"]
@@ -235,7 +233,8 @@ def new_flights(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "new_flights")
     table = runner.upsert_table(feed_stream(spark, folder), f"{run}/table", f"{run}/checkpoint",
                                 _merge_first_report,
-                                "callsign string, first_seen timestamp, line_id bigint, country string")
+                                "callsign string, first_seen timestamp, line_id bigint, country string",
+                                prepare=lambda batch: ops.new_flights(ops.messages(batch)))
     return table.read()
 
 

@@ -228,13 +228,13 @@ def resumable_word_counts_pass(spark: SparkSession, source: str, table: str,
         .option("maxFilesPerTrigger", str(max_files)).parquet(source))
     toks = stream.select(F.explode(split_words("value")).alias("word"))
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.groupBy("word").count()
+    def merge(current: DataFrame | None, rows: DataFrame) -> DataFrame:
         if current is not None:
             rows = current.unionByName(rows)
         return rows.groupBy("word").agg(F.sum("count").alias("count"))
 
-    handle = runner.upsert_table(toks, table, checkpoint, merge, "word string, count bigint")
+    handle = runner.upsert_table(toks, table, checkpoint, merge, "word string, count bigint",
+                                 prepare=lambda batch: batch.withColumn("count", F.lit(1).cast("bigint")))
     return handle.read()
 
 

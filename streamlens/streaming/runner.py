@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.streaming.progress import attach
-from streamlens.streaming.versioned import BatchOutputs, VersionedTable
+from streamlens.streaming.versioned import BatchOutputs, KeyedTable, VersionedTable
 
 BOUNDED = {"availableNow": True}
 
@@ -154,20 +154,20 @@ def upsert_table(
     schema: str,
     trigger: dict = BOUNDED,
     name: str | None = None,
-) -> VersionedTable | StreamingQuery:
-    """Merge each micro-batch into a durable keyed table.
-
-    ``merge(current, batch)`` returns the new table from the current one
-    (``None`` before the first batch) and the batch's rows.  Each batch's
-    merge is written as a new committed snapshot; replaying a batch rebuilds
-    the same snapshot, so updates are neither lost nor applied twice.
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> KeyedTable | StreamingQuery:
+    """Merge each micro-batch into a durable table keyed by its first column.
+
+    ``prepare(batch)`` turns a micro-batch into rows of the table, and
+    ``merge(current, rows)`` leaves one row per key of the stored rows (``None``
+    where there are none) and the new ones.  Only the parts of the table that
+    hold the batch's keys are read and written again.  Replaying a batch
+    rebuilds the same parts, so updates are neither lost nor applied twice.
     """
-    spark = stream.sparkSession
-    table = VersionedTable(spark, location, schema, retain_seconds=RETAIN_SECONDS)
+    table = KeyedTable(stream.sparkSession, location, schema, retain_seconds=RETAIN_SECONDS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = table.latest_before(batch_id)
-        table.write(merge(current, batch), batch_id)
+        table.merge(prepare(batch), batch_id, merge)
 
     writer = (stream.writeStream.outputMode("append").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))

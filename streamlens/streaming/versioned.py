@@ -15,8 +15,10 @@ touched.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "v="
 _MARKER = "_COMMITTED"
@@ -97,6 +99,77 @@ class VersionedTable:
         return reader.parquet(path)
 
 
+class KeyedTable(VersionedTable):
+    """A table with one row per key, of which a batch rewrites only what it touches.
+
+    Rows are split into ``parts`` by a hash of the first column, the key.  A
+    batch's snapshot holds the parts in which it has keys; the table is the
+    newest committed copy of every part.  More parts make small batches cheaper
+    and large ones write more files; a table keeps the number it began with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str,
+                 retain_seconds: float | None = None, parts: int = 32):
+        super().__init__(spark, path, schema, retain_seconds)
+        self.key = schema.split()[0]
+        self.parts = parts
+        self._copies: dict[str, list[tuple[int, float]]] = {}
+
+    def _parts_in(self, folder: str) -> list[str]:
+        fs, root = _fs(self.spark, folder)
+        if not fs.exists(root):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+
+    def part_versions(self, batch_id: int | None = None) -> dict[str, int]:
+        """Newest committed version of each part, of those before ``batch_id``."""
+        return {part: version for version in self.committed_versions() if batch_id is None or version < batch_id
+                for part in self._parts_in(f"{self.snapshot_path(version)}/table")}
+
+    def _read_parts(self, versions: dict[str, int]) -> DataFrame | None:
+        if not versions:
+            return None
+        return self.spark.read.schema(self.schema).parquet(
+            *(f"{self.snapshot_path(version)}/table/{part}" for part, version in versions.items()))
+
+    def latest_before(self, batch_id: int | None = None) -> DataFrame | None:
+        """The table as it was before ``batch_id`` (now when None)."""
+        return self._read_parts(self.part_versions(batch_id))
+
+    def _write_parts(self, rows: DataFrame, folder: str) -> None:
+        part = F.pmod(F.xxhash64(self.key), F.lit(self.parts))
+        (rows.withColumn("_part", part).repartition("_part")
+         .write.mode("overwrite").partitionBy("_part").parquet(folder))
+
+    def merge(self, rows: DataFrame, batch_id: int,
+              merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Merge a batch's rows into the parts that hold their keys."""
+        target = self.snapshot_path(batch_id)
+        # Written first, as the folders then tell which parts are touched.
+        changes = f"{target}/changes"
+        self._write_parts(merge(None, rows), changes)
+        touched = self._parts_in(changes)
+        held = self.part_versions(batch_id)
+        current = self._read_parts({part: held[part] for part in touched if part in held})
+        new = self.spark.read.schema(self.schema).parquet(changes).drop("_part")
+        self._write_parts(merge(current, new), f"{target}/table")
+        fs, marker = _fs(self.spark, f"{target}/{_MARKER}")
+        fs.create(marker, True).close()
+        fs.delete(_fs(self.spark, changes)[1], True)
+        for part in touched:
+            self._copies.setdefault(part, []).append((batch_id, time.monotonic()))
+        self._expire_parts(batch_id)
+
+    def _expire_parts(self, newest: int) -> None:
+        """Remove own copies that were replaced long ago, and not by the batch that may be replayed."""
+        if self.retain_seconds is None:
+            return
+        for part, copies in self._copies.items():
+            while len(copies) > 1 and copies[1][0] < newest and time.monotonic() - copies[1][1] >= self.retain_seconds:
+                fs, old = _fs(self.spark, f"{self.snapshot_path(copies.pop(0)[0])}/table/{part}")
+                fs.delete(old, True)
+
+
 class BatchOutputs:
     """Append-only output kept as one folder per micro-batch.
 
