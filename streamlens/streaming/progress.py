@@ -64,10 +64,15 @@ class ProgressLog(StreamingQueryListener):
                 self._spark.createDataFrame(lines, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path)
 
     def finish(self, timeout: float = 60.0) -> None:
-        """Wait until the followed run has reported its end, then stop listening."""
+        """Wait until the followed run has reported its end, then stop listening.
+
+        Raises ``TimeoutError`` if it hasn't by then, as later records are lost.
+        """
         with self._changed:
-            self._changed.wait_for(lambda: self._run in self._ended, timeout)
+            ended = self._changed.wait_for(lambda: self._run in self._ended, timeout)
         detach(self._spark, self)
+        if not ended:
+            raise TimeoutError(f"run {self._run} has not reported its end within {timeout} seconds")
 
 
 def attach(spark: SparkSession, path: str) -> ProgressLog:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamlens.operators import feed as feed_ops
@@ -179,6 +180,13 @@ def test_processing_time_trigger_keeps_running_until_stopped(spark, scratch):
     assert logged.where(F.get_json_object("value", "$.numInputRows") > 0).count() >= 1
 
 
+def test_progress_log_reports_a_run_that_does_not_end(spark, scratch):
+    from streamlens.streaming.progress import attach
+
+    with pytest.raises(TimeoutError):
+        attach(spark, f"{scratch}/log").finish(timeout=0.1)
+
+
 def test_versioned_table_ignores_unfinished_snapshots(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/t", "k string, n bigint")
     table.write(spark.createDataFrame([("a", 1)], "k string, n bigint"), 0)
