@@ -12,7 +12,6 @@ counts as one document.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +29,8 @@ SECTIONS = 4
 # Constant words that a template has at least beside numbers, and beside a variable section.
 LEAST_BY_NUMBERS = 2
 LEAST_BY_SECTION = 3
+# Different documents in which a template recurs, however many documents there are.
+LEAST_DOCUMENTS = 10
 # Bands of the sketches that find near-duplicates: enough to hold groups of copies together.
 COPY_BANDS = 8
 
@@ -91,37 +92,26 @@ def _places(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(parse, "doc_id bigint, line int, templates array<bigint>")
 
 
-def least_recurrence(documents: int) -> int:
-    """Different documents in which a template recurs: 10, or a tenth of the root of ``documents``.
-
-    The more documents there are, the more often ordinary short lines meet by
-    chance, so the limit grows with the root of their number.
-    """
-    return max(10, math.isqrt(documents) // 10)
-
-
-def recurring_lines(docs: DataFrame, least_documents: int | None = None) -> DataFrame:
+def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Numbers of the lines of each document that follow a recurring template.
 
-    A template recurs when it stands in ``least_documents`` or more documents
-    (see :func:`least_recurrence`), where near-duplicates of each other count
-    once.  Returns ``doc_id, lines``; documents without such lines do not
+    A template recurs when it stands in ``least_documents`` or more documents,
+    where near-duplicates of each other count once.  Returns ``doc_id, lines``; documents without such lines do not
     appear.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
-    least = least_documents or least_recurrence(texts.count())
     lines = staged(_places(texts), "line-templates")
     places = lines.select("doc_id", "line", F.explode("templates").alias("template")).where("template != 0")
     # Most templates stand in too few lines to recur, whatever their documents are.
-    frequent = places.groupBy("template").count().where(F.col("count") >= least).select("template")
+    frequent = places.groupBy("template").count().where(F.col("count") >= least_documents).select("template")
     places = staged(places.join(frequent.hint("merge"), "template"), "frequent-templates")
     groups = near_duplicates(texts, shingle_words=2, bands=COPY_BANDS).select("doc_id", "component_id")
     recurring = (places.select("doc_id", "template").join(groups, "doc_id").select("template", "component_id").distinct()
-                 .groupBy("template").count().where(F.col("count") >= least).select("template"))
+                 .groupBy("template").count().where(F.col("count") >= least_documents).select("template"))
     return places.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_recurring_lines(docs: DataFrame, least_documents: int | None = None) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Remove lines of recurring templates from ``text``; all other columns and rows stay.
 
     A text whose lines all recur becomes empty; null texts, and rows with a

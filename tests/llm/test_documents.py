@@ -315,8 +315,12 @@ def test_recurring_templates_equal_a_plain_count(spark):
     assert found == {i: lines for i, lines in expected.items() if lines} and found
 
 
-def test_templates_recur_by_the_size_of_the_corpus():
-    assert [line_templates.least_recurrence(n) for n in (0, 10_000, 1_000_000, 10 ** 10)] == [10, 10, 100, 10_000]
+def test_templates_recur_by_the_size_of_the_corpus(spark):
+    # Twelve made-up pages with one notice: alone, and among enough empty documents to make a large corpus.
+    pages = spark.range(12).selectExpr("id as doc_id", "concat('All rights reserved by us\n', sha2(string(id), 256)) as text")
+    others = spark.range(100, 50_100).selectExpr("id as doc_id", "'' as text")
+    for docs in (pages, pages.union(others)):
+        assert {r["doc_id"]: r["lines"] for r in line_templates.recurring_lines(docs).collect()} == {i: [0] for i in range(12)}
 
 
 def test_language_on_held_out_documents(spark, docs, empty):
