@@ -14,8 +14,9 @@ Two patterns need "the rows before this one":
   order (lag per key).  ``Window.partitionBy(key)`` would put a hot key in
   one task; here each key's rows are cut into time segments, lag is taken
   within ``(key, segment)``, and the first row of a segment takes the last
-  row of the key's previous non-empty segment, found from a per-segment
-  summary whose size is bounded by the time span, not by the row count.
+  row of the key's previous non-empty segment, found among the first and last
+  rows of all segments.  Their number per key is bounded by the time span, not
+  by the row count.
 """
 
 from __future__ import annotations
@@ -87,26 +88,17 @@ def previous_in_key(
     keys = [key] if isinstance(key, str) else list(key)
     order = [time_col, *tiebreak]
     seg = F.floor(F.unix_micros(F.col(time_col)) / F.lit(segment_seconds * 1_000_000))
-    rows = df.withColumn("_seg", seg.cast("long"))
-    part = [*keys, "_seg"]
-    w = Window.partitionBy(*part).orderBy(*order)
-    for c in carry:
-        rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    rows = (rows.withColumn("_first", F.row_number().over(w) == 1)
+    w = Window.partitionBy(*keys, "_seg").orderBy(*order)
+    row = F.struct(*[F.col(c) for c in carry])
+    rows = (df.withColumn("_seg", seg.cast("long")).withColumn("_prev", F.lag(row).over(w))
+            .withColumn("_first", F.row_number().over(w) == 1)
             .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
-    # Last row of every (key, segment), taken from the same window output so
-    # the rows are shuffled once; then the previous segment's last row.
-    last = rows.where("_last").select(*part, F.struct(*[F.col(c) for c in carry]).alias("_row"))
-    w_seg = Window.partitionBy(*keys).orderBy("_seg")
-    prev_seg = last.select(*part, F.lag("_row").over(w_seg).alias("_prevseg"))
-    prev_seg = prev_seg.toDF(*[f"_of_{c}" for c in part], "_prevseg")
-    same = [rows[c].eqNullSafe(prev_seg[f"_of_{c}"]) for c in part]
-    out = rows.join(prev_seg, same, "left").drop(*[f"_of_{c}" for c in part])
-    for c in carry:
-        value = F.when(F.col("_first"), F.col("_prevseg").getField(c)).otherwise(
-            F.col(f"_lag_{c}"))
-        out = out.withColumn(f"{prefix}{c}", value).drop(f"_lag_{c}")
-    return out.drop("_seg", "_first", "_last", "_prevseg")
+    # Between the first and last rows of a key's segments, the one before a
+    # first row is the last row of the segment before.  Both parts of the union
+    # use all columns, so they share one shuffle of the rows.
+    edges = rows.where("_first or _last").withColumn("_prev", F.lag(row).over(Window.partitionBy(*keys).orderBy(*order)))
+    out = rows.where("not _first").unionByName(edges.where("_first"))
+    return out.select(*df.columns, *[F.col("_prev").getField(c).alias(f"{prefix}{c}") for c in carry])
 
 
 def first_by(df: DataFrame, key: str | list[str], order: list[str],

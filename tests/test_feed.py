@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.feed import IBERIA, encode_record, in_rectangle, vertical_state
 from streamlens.operators import feed as ops
+from streamlens.plans import feed as feed_plans
 from tests.conftest import data_dir
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -219,3 +220,9 @@ def test_position_jumps_compare_an_aircraft_back_at_its_gate(spark):
              msg("FL1     ", 86410, longitude=3.0)]
     got = ops.position_jumps(ops.messages(timed_feed(spark, items))).collect()
     assert [(r.line_id, r.previous_line_id) for r in got] == [(3, 2)]
+
+
+def test_position_jumps_parse_each_line_once(spark, capsys):
+    feed_plans.feed_position_jumps(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "from_json" not in plan and "Join" not in plan
