@@ -43,6 +43,8 @@ MARGIN = 0.16
 # Open pairs of buckets up to this size are listed; larger buckets are compared in blocks.
 LISTED_MEMBERS = 12
 BLOCK_MEMBERS = 2000
+# Bits that mark ids ahead of a join (4 MB); the more ids, the more other rows pass.
+MARK_BITS = 1 << 25
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -145,6 +147,21 @@ def _sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is in ``ids``, and a few others.
+
+    Ids are looked up in a bitmap of fixed size, so this never shuffles
+    ``docs``.  An exact join can follow without moving the other texts.
+    """
+    place = f"pmod(xxhash64(doc_id), {MARK_BITS}) + 1"
+    marks = (ids.selectExpr(f"{place} as place").groupBy(F.expr("bitmap_bucket_number(place)").alias("region"))
+             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(place))").alias("marks")))
+    bit = f"bitmap_bit_position({place})"
+    byte = f"cast(conv(hex(substring(marks, cast({bit} div 8 as int) + 1, 1)), 16, 10) as int)"
+    found = F.expr(f"bitmap_bucket_number({place}) = region and getbit({byte}, cast({bit} % 8 as int)) = 1")
+    return docs.join(F.broadcast(marks), found, "left_semi")
+
+
 def _links(pairs: DataFrame, unique: DataFrame, sets: DataFrame, threshold: float, bands: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the threshold."""
     margin = MARGIN * (BANDS / bands) ** 0.5
@@ -260,8 +277,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
     members = staged(buckets.join(shared, "bucket"), "sketch-buckets")
     involved = members.select("doc_id").distinct()
-    sets = staged(_sets(docs.join(involved, "doc_id", "left_semi"), shingle_words).dropDuplicates(["doc_id"]),
-                  "shingle-sets")
+    compared = _marked(docs, involved).join(involved, "doc_id", "left_semi")
+    sets = staged(_sets(compared, shingle_words).dropDuplicates(["doc_id"]), "shingle-sets")
 
     pairs = members.select(F.col("doc_id").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
     links = staged(_links(pairs, unique, sets, threshold, bands), "links")

@@ -82,6 +82,14 @@ def test_near_duplicates_of_nothing(empty):
     assert near_duplicates.near_duplicates(empty).collect() == []
 
 
+def test_few_texts_without_candidates_reach_the_join(spark):
+    docs = spark.range(-20_000, 20_000).selectExpr("id as doc_id", "'' as text")
+    wanted = docs.where("doc_id % 10 = 0").select("doc_id")
+    found = {r["doc_id"] for r in near_duplicates._marked(docs, wanted).collect()}
+    assert found >= set(range(-20_000, 20_000, 10)) and len(found) < 4_100
+    assert near_duplicates._marked(docs, wanted.limit(0)).collect() == []
+
+
 def test_repeated_passages_equal_brute_force(docs, rows, empty):
     first = {}
     for doc_id, text, *_ in rows:
